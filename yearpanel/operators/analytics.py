@@ -490,10 +490,14 @@ def population_weighted_region_means(fact_dim: DataFrame) -> DataFrame:
 
 
 def wide_to_long(fact: DataFrame) -> DataFrame:
-    """One row per fact row and measure with a non-null value."""
+    """One row per fact row and measure with a non-null value.
+
+    Unpivoting is a row expansion inside each task; it needs no shuffle.
+    """
+    present = [m for m in MEASURES if m in fact.columns]
     long = fact.select(
         "country_code",
         "year",
-        *[F.col(m).cast("double").alias(m) for m in MEASURES],
-    ).unpivot(["country_code", "year"], list(MEASURES), "measure", "value")
+        *[F.col(m).cast("double").alias(m) for m in present],
+    ).unpivot(["country_code", "year"], present, "measure", "value")
     return long.where(F.col("value").isNotNull())
