@@ -1,0 +1,11 @@
+-- Child and elderly population shares per decade, over rows that have both.
+SELECT (year div 10) * 10 AS decade,
+       CAST(ROUND(AVG(CAST(pct_age_0_14 AS DECIMAL(20, 2))), 1) AS DOUBLE)    AS pct_children_0_14,
+       CAST(ROUND(AVG(CAST(pct_age_65_plus AS DECIMAL(20, 2))), 1) AS DOUBLE) AS pct_elderly_65_plus,
+       CAST(ROUND(AVG(CAST(pct_age_0_14 AS DECIMAL(20, 2)))
+                - AVG(CAST(pct_age_65_plus AS DECIMAL(20, 2))), 1) AS DOUBLE)  AS child_minus_elderly_gap
+FROM   fact_demographics
+WHERE  pct_age_0_14 IS NOT NULL
+  AND  pct_age_65_plus IS NOT NULL
+GROUP  BY decade
+ORDER  BY decade;

@@ -1,0 +1,12 @@
+-- Decade means of key measures for one entity, bound by name as :name.
+SELECT (f.year div 10) * 10 AS decade,
+       CAST(ROUND(AVG(CAST(f.fertility_rate AS DECIMAL(20, 2))), 2) AS DOUBLE)  AS fertility_rate,
+       CAST(ROUND(AVG(CAST(f.life_expectancy AS DECIMAL(20, 2))), 1) AS DOUBLE) AS life_expectancy,
+       CAST(ROUND(AVG(CAST(f.pct_age_15_64 AS DECIMAL(20, 2))), 1) AS DOUBLE)   AS pct_working_age,
+       CAST(ROUND(AVG(CAST(f.pct_age_65_plus AS DECIMAL(20, 2))), 1) AS DOUBLE) AS pct_elderly,
+       CAST(ROUND(AVG(CAST(f.population_total AS DECIMAL(38, 0))) / 1000000, 0) AS DOUBLE) AS population_millions
+FROM   fact_demographics f
+JOIN   dim_country d ON f.country_code = d.country_code
+WHERE  d.country_name = :name
+GROUP  BY decade
+ORDER  BY decade;

@@ -1,0 +1,9 @@
+-- Mean fertility rate and rows used per decade over all real entities.
+-- Each entity-year weighs the same; the decade is year div 10 * 10.
+SELECT (year div 10) * 10                                         AS decade,
+       CAST(ROUND(AVG(CAST(fertility_rate AS DECIMAL(20, 2))), 2) AS DOUBLE) AS avg_children_per_woman,
+       COUNT(*)                                                   AS rows_used
+FROM   fact_demographics
+WHERE  fertility_rate IS NOT NULL
+GROUP  BY decade
+ORDER  BY decade;

@@ -1,0 +1,10 @@
+-- Mean annual population growth per income group from 2015 on (pooled country-years).
+SELECT d.income_group,
+       CAST(ROUND(AVG(CAST(f.population_growth_pct AS DECIMAL(20, 2))), 2) AS DOUBLE) AS avg_annual_growth_pct,
+       COUNT(*)                                                                AS rows_used
+FROM   fact_demographics f
+JOIN   dim_country d ON f.country_code = d.country_code
+WHERE  f.year >= 2015
+  AND  f.population_growth_pct IS NOT NULL
+GROUP  BY d.income_group
+ORDER  BY avg_annual_growth_pct DESC, d.income_group;

@@ -1,0 +1,10 @@
+-- Mean life expectancy and rows counted per region in one year (default 2023).
+SELECT d.region,
+       CAST(ROUND(AVG(CAST(f.life_expectancy AS DECIMAL(20, 2))), 1) AS DOUBLE) AS avg_life_expectancy,
+       COUNT(*)                                                          AS countries_counted
+FROM   fact_demographics f
+JOIN   dim_country d ON f.country_code = d.country_code
+WHERE  f.year = 2023
+  AND  f.life_expectancy IS NOT NULL
+GROUP  BY d.region
+ORDER  BY avg_life_expectancy DESC, d.region;
