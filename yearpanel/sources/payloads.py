@@ -1,10 +1,13 @@
 """Landed API pages: validation and flattening into panel tables.
 
-A page body is a JSON array ``[metadata, records]``.  Each body is parsed
-once into a VARIANT on the executors; the envelope check, the record count
-and the typed record extraction all read that parsed value.  Bodies are
-large (up to ~100 KB), so they never travel through a shuffle: repeats are
-detected on a SHA-256 digest of the body.
+A page body is a JSON array ``[metadata, records]``.  Validation uses
+Spark's streaming JSON functions: ``json_array_length`` checks the envelope
+without building it, ``get_json_object`` cuts out the record list, and
+``from_json`` parses only that list into typed structs.  A full parse
+(``try_parse_json``) runs only for pages that already failed the envelope
+check, to tell broken JSON from a wrong shape.  Bodies are large (up to
+~100 KB), so they never travel through a shuffle: repeats are detected on
+a SHA-256 digest of the body.
 """
 
 from __future__ import annotations
@@ -21,25 +24,27 @@ REPEAT = "repeat"
 OK = "ok"
 
 
+def record_list(body: str | Column = "body") -> Column:
+    """JSON text of the second envelope element (null if absent or null)."""
+    return F.get_json_object(body if isinstance(body, Column) else F.col(body), "$[1]")
+
+
 def parsed_pages(payloads: DataFrame) -> DataFrame:
-    """Pages with their parsed body, envelope status and record count.
+    """Pages with their envelope status, record count and body digest.
 
-    Adds ``doc`` (variant), ``status`` (unparsable, bad_envelope, empty or
-    ok; repeats are found separately), ``records`` (int) and ``digest``.
+    ``status`` is unparsable, bad_envelope, empty or ok (repeats are found
+    separately); ``records`` counts the records of an ok page.
     """
-    doc = F.try_parse_json("body")
-    envelope = F.try_variant_get(F.col("doc"), "$", "array<variant>")
-    rec_list = F.try_variant_get(F.col("doc"), "$[1]", "array<variant>")
-    n_records = F.coalesce(F.size(rec_list), F.lit(0))
+    envelope = F.json_array_length("body")
+    n_records = F.coalesce(F.json_array_length(record_list()), F.lit(0))
     status = (
-        F.when(F.col("doc").isNull(), F.lit(UNPARSABLE))
-        .when(envelope.isNull() | (F.size(envelope) != 2), F.lit(BAD_ENVELOPE))
-        .when(n_records == 0, F.lit(EMPTY))
-        .otherwise(F.lit(OK))
+        F.when(envelope == 2, F.when(n_records == 0, F.lit(EMPTY)).otherwise(F.lit(OK)))
+        .when(envelope.isNotNull(), F.lit(BAD_ENVELOPE))
+        .when(F.try_parse_json("body").isNull(), F.lit(UNPARSABLE))
+        .otherwise(F.lit(BAD_ENVELOPE))
     )
     return (
-        payloads.withColumn("doc", doc)
-        .withColumn("status", status)
+        payloads.withColumn("status", status)
         .withColumn(
             "records",
             F.when(F.col("status") == OK, n_records).otherwise(F.lit(0)).cast("int"),
@@ -95,7 +100,7 @@ def indicator_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     recs = mapped.select(
         "payload_id",
         "column_name",
-        F.inline(F.try_variant_get(F.col("doc"), "$[1]", INDICATOR_RECORD)),
+        F.inline(F.from_json(record_list(), INDICATOR_RECORD)),
     )
     code = F.col("countryiso3code")
     return recs.select(
@@ -149,7 +154,7 @@ def widen_records(records: DataFrame, measures: tuple[str, ...] = MEASURES) -> D
 def country_records(pages: DataFrame) -> DataFrame:
     """One row per distinct record of the usable country pages, as sent."""
     valid = pages.where((F.col("endpoint") == "country") & (F.col("status") == OK))
-    recs = valid.select(F.inline(F.try_variant_get(F.col("doc"), "$[1]", COUNTRY_RECORD)))
+    recs = valid.select(F.inline(F.from_json(record_list(), COUNTRY_RECORD)))
     capital = F.col("capitalCity")
     region = F.col("region.value")
     return recs.select(
