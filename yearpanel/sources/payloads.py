@@ -12,10 +12,16 @@ a SHA-256 digest of the body.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearpanel.schemas import COUNTRY_RECORD, INDICATOR_RECORD, MEASURES
+from yearpanel.schemas import (
+    COUNTRY_RECORD,
+    DEFAULT_INDICATOR_CATALOG,
+    INDICATOR_CATALOG,
+    INDICATOR_RECORD,
+    MEASURES,
+)
 
 UNPARSABLE = "unparsable"
 BAD_ENVELOPE = "bad_envelope"
@@ -24,6 +30,16 @@ REPEAT = "repeat"
 OK = "ok"
 
 
+def default_catalog(spark: SparkSession, mapping: dict[str, str] | None = None) -> DataFrame:
+    """An indicator catalog table built from a code-to-column mapping.
+
+    Use it where no catalog table has landed; the default mapping names the
+    eleven panel indicators by their public API codes.
+    """
+    rows = [(code, column, None, None) for code, column in (mapping or DEFAULT_INDICATOR_CATALOG).items()]
+    return spark.createDataFrame(rows, INDICATOR_CATALOG)
+
+
 def record_list(body: str | Column = "body") -> Column:
     """JSON text of the second envelope element (null if absent or null)."""
     return F.get_json_object(body if isinstance(body, Column) else F.col(body), "$[1]")
