@@ -180,3 +180,22 @@ def test_forecast_shape(spark, sf001):
     for r in rows:
         per.setdefault(r.country_code, []).append(r.year - r.last_year)
     assert per and all(sorted(v) == [1, 2, 3, 4, 5] for v in per.values())
+
+
+def test_forecast_beats_last_value_on_held_out_years(spark, sf001):
+    fact = Star(spark, sf001).fact()
+    history = fact.where("year <= 2018")
+    future = (
+        fact.where("year between 2019 and 2023 and life_expectancy is not null")
+        .groupBy("country_code", "year")
+        .agg(F.avg("life_expectancy").alias("actual"))
+    )
+    fc = S.damped_trend_forecast(history, "life_expectancy", horizon=5)
+    scored = fc.join(future, ["country_code", "year"])
+    model_err, naive_err, n = scored.agg(
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))),
+        F.avg(F.abs(F.col("last_value") - F.col("actual"))),
+        F.count(F.lit(1)),
+    ).first()
+    assert n > 0
+    assert model_err <= naive_err

@@ -99,5 +99,5 @@ def fertility_trend_slopes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def life_expectancy_forecast(spark: SparkSession, source_dir: str, horizon: int = 5) -> DataFrame:
-    """Five-year linear life-expectancy forecast per entity."""
-    return S.linear_forecast(Star(spark, source_dir).fact(), "life_expectancy", horizon)
+    """Five-year damped-trend life-expectancy forecast per entity."""
+    return S.damped_trend_forecast(Star(spark, source_dir).fact(), "life_expectancy", horizon)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the panel queries return.
+"""Check SQL (DuckDB dialect) stating what the panel queries return.
 
 Each constant is one statement over views named as the landed tables
 (``countries_raw``, ``indicators_raw``, ``observation_feed``,
@@ -276,7 +276,7 @@ UNMAPPED_INDICATOR_REPORT = (
 )
 
 def oracle_queries() -> dict[str, str]:
-    """Query name to its reference SQL."""
+    """Query name to its check SQL."""
     return {
         "build_dim_country": BUILD_DIM_COUNTRY,
         "fertility_by_decade": FERTILITY_BY_DECADE,
