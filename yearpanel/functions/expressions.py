@@ -67,11 +67,6 @@ def decade(year: str | Column) -> Column:
     return (y - F.pmod(y, F.lit(10))).cast("int")
 
 
-def hundredths(c: str | Column) -> Column:
-    """A 2-place measure as an exact decimal count of hundredths."""
-    return F.rint(col_(c) * 100).cast("decimal(38,0)")
-
-
 def units(c: str | Column, scale: int) -> Column:
     """A measure with ``scale`` units per value as an exact decimal integer.
 
