@@ -101,7 +101,7 @@ def _trained(texts: DataFrame, frequent: Broadcast, weights: Broadcast, passes:
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps({k: (v / n).astype(np.float32) for k, v in total.items()})], pa.binary()), pa.array([n])], names=["w", "n"])
 
     done = texts.mapInArrow(run, "w binary, n long, group long").repartition(8, "group").mapInArrow(average, "w binary, n long")
-    done = done.coalesce(1).mapInArrow(average, "w binary, n long").first()
+    done = done.repartition(1).mapInArrow(average, "w binary, n long").first()
     return None if done is None else pickle.loads(done.w)
 
 
