@@ -24,7 +24,7 @@ from yearpanel.llm.words import SPACED, annotated, words_of
 
 VOCABULARY = "word_bpe_49k.json"
 SHORT = 128  # bytes; longer words are merged one by one
-KNOWN_WORDS = 1_000_000  # how many distinct words a task remembers before it starts afresh
+KNOWN_WORDS = 600_000  # how many distinct words a task remembers before it starts afresh
 
 _NEVER = np.int64(2**62)
 

@@ -53,13 +53,12 @@ def _cells(x: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray
     return home, visits
 
 
-def _compare(cell: int, ids: np.ndarray, block: np.ndarray, home: np.ndarray, visits: list[np.ndarray], x: np.ndarray, least: float) -> Iterator[tuple]:
+def _compare(cell: int, sides: tuple[int, int], ids: np.ndarray, block: np.ndarray, home: np.ndarray, visits: list[np.ndarray], x: np.ndarray, least: float) -> Iterator[tuple]:
     """Links between two blocks of a cell (or within one): rows, how many links each has, and the smallest row each leads to."""
-    sides = np.unique(block)
-    a, b = np.flatnonzero(block == sides[0]), np.flatnonzero(block == sides[-1])
+    a, b = (np.flatnonzero(block == side) for side in sides)
     i, j = np.nonzero(x[a] @ x[b].T >= least)
     i, j = a[i], b[j]
-    ordered = (i < j if len(sides) == 1 else np.ones(i.size, bool)) & (ids[i] != ids[j])
+    ordered = (i < j if sides[0] == sides[1] else np.ones(i.size, bool)) & (ids[i] != ids[j])
     ordered &= (home[i] == cell) | (home[j] == cell)
     i, j = i[ordered], j[ordered]
     # A pair from two cells may meet in both; it counts in the one of smaller number.
@@ -143,7 +142,8 @@ def link_vectors(
                 own = batch.slice(lo, hi - lo)
                 _, x = _unit(own["vector"], dimension)
                 ids, block, home = (own[c].to_numpy() for c in ("id", "block", "home"))
-                for columns in _compare(own["cell"][0].as_py(), ids, block, home, own["visits"].to_numpy(zero_copy_only=False), x, least):
+                sides = (int(tasks[lo]) >> 20 & 0xFFFFF, int(tasks[lo]) & 0xFFFFF)
+                for columns in _compare(own["cell"][0].as_py(), sides, ids, block, home, own["visits"].to_numpy(zero_copy_only=False), x, least):
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "n", "low"])
 
     links = saved(met.mapInArrow(compare, "id long, n long, low long"), folder)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _SEED = np.random.default_rng(20240229)
 _BYTE_VALUE = _SEED.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -166,7 +166,7 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
         reach *= 2
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of each take at most so many bytes, or are one text."""
     for batch in batches:
         if not batch.num_rows:
