@@ -53,20 +53,30 @@ def _cells(x: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray
     return home, visits
 
 
-def _compare(cell: int, sides: tuple[int, int], ids: np.ndarray, block: np.ndarray, home: np.ndarray, visits: list[np.ndarray], x: np.ndarray, least: float) -> Iterator[tuple]:
-    """Links between two blocks of a cell (or within one): rows, how many links each has, and the smallest row each leads to."""
-    a, b = (np.flatnonzero(block == side) for side in sides)
-    i, j = np.nonzero(x[a] @ x[b].T >= least)
-    i, j = a[i], b[j]
-    ordered = (i < j if sides[0] == sides[1] else np.ones(i.size, bool)) & (ids[i] != ids[j])
-    ordered &= (home[i] == cell) | (home[j] == cell)
-    i, j = i[ordered], j[ordered]
+def _pairs(x: np.ndarray, own: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i, j) of rows of x with a cosine of at least ``least``, j among ``own``, found block by block."""
+    short, firsts, seconds = x.astype(np.float32), [], []
+    for at in range(0, len(x), 1024):
+        i, j = np.nonzero(short[at : at + 1024] @ short[own].T >= least - 1e-4)
+        i, j = i + at, own[j]
+        exact = np.einsum("ij,ij->i", x[i], x[j]) >= least
+        firsts.append(i[exact])
+        seconds.append(j[exact])
+    return np.concatenate(firsts), np.concatenate(seconds)
+
+
+def _compare(cell: int, block: int, ids: np.ndarray, home: np.ndarray, blocks: np.ndarray, visits: pa.Array, x: np.ndarray, least: float) -> Iterator[tuple]:
+    """Links of all that are compared in a cell with one block of its own vectors.
+
+    Yields rows, how many links each has, and the smallest row each leads to.
+    """
+    i, j = _pairs(x, np.flatnonzero((home == cell) & (blocks == block)), least)
+    guest = home[i] != cell
+    count = guest & (ids[i] != ids[j]) | ~guest & (ids[i] < ids[j])
     # A pair from two cells may meet in both; it counts in the one of smaller number.
-    for other in np.flatnonzero(home[i] != home[j]):
-        guest, host = (i[other], j[other]) if home[i[other]] != cell else (j[other], i[other])
-        if home[guest] < cell and home[guest] in visits[host]:
-            i[other] = j[other] = -1
-    i, j = i[i >= 0], j[j >= 0]
+    for other in np.flatnonzero(count & guest & (home[i] < cell)):
+        count[other] = home[i[other]] not in visits[j[other]].as_py()
+    i, j = i[count], j[count]
     if i.size:
         order = np.argsort(ids, kind="stable")
         rank = np.empty_like(order)
@@ -86,14 +96,14 @@ def link_vectors(
     cell_rows: int = 2000,
     most_cells: int = 1024,
     sample_rows: int = 20_000,
-    block_rows: int = 1024,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """For each row ``id``, ``n_links``, ``component_id`` and ``kept``, by cosines of at least ``least``.
 
     ``n_links`` counts the other vectors linked directly; ``component_id`` is the
     smallest id that links lead to; ``kept`` marks the one representative of each
     group. The centres are fitted to at most ``sample_rows`` vectors; all vectors
-    are compared, those of large cells in blocks of ``block_rows``.
+    are compared, each with the vectors of its cells in blocks of ``block_rows``.
 
     Vectors that are null, empty, zero, hold null or non-finite numbers, or have
     another length than most, link with nothing. So do rows without an id, which
@@ -128,22 +138,21 @@ def link_vectors(
     dealt = rows.where("id is not null").mapInArrow(deal, f"cell long, id long, home long, visits array<long>, vector {kind}")
     folder = shared_folder(spark)
     dealt = saved(dealt, folder)
-    blocks = dealt.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    dealt = dealt.join(F.broadcast(blocks), "cell").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as long)"))
-    met = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1L)")))
-    task = F.expr("cell << 40 | least(block, other) << 20 | greatest(block, other)")
-    met = met.select(task.alias("task"), "cell", "id", "block", "home", "visits", "vector").repartition("task").sortWithinPartitions("task")
+    own = dealt.where("home = cell").groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    dealt = dealt.join(F.broadcast(own), "cell").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as long)"))
+    met = dealt.withColumn("task", F.explode(F.expr("sequence(cell << 32, (cell << 32) + blocks - 1L)")))
+    met = met.select("task", "id", "block", "home", "visits", "vector").repartition("task").sortWithinPartitions("task")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             batch = table.combine_chunks().to_batches()[0]
             tasks = batch["task"].to_numpy()
             for lo, hi in zip(starts := np.flatnonzero(np.diff(tasks, prepend=-1)), [*starts[1:], len(tasks)], strict=True):
-                own = batch.slice(lo, hi - lo)
-                _, x = _unit(own["vector"], dimension)
-                ids, block, home = (own[c].to_numpy() for c in ("id", "block", "home"))
-                sides = (int(tasks[lo]) >> 20 & 0xFFFFF, int(tasks[lo]) & 0xFFFFF)
-                for columns in _compare(own["cell"][0].as_py(), sides, ids, block, home, own["visits"].to_numpy(zero_copy_only=False), x, least):
+                part = batch.slice(lo, hi - lo)
+                _, x = _unit(part["vector"], dimension)
+                ids, blocks, home = (part[c].to_numpy() for c in ("id", "block", "home"))
+                cell, block = divmod(int(tasks[lo]), 1 << 32)
+                for columns in _compare(cell, block, ids, home, blocks, part["visits"], x, least):
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "n", "low"])
 
     links = saved(met.mapInArrow(compare, "id long, n long, low long"), folder)
