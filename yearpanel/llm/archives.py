@@ -9,6 +9,7 @@ bytes in between instead of losing what follows them.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -24,6 +25,7 @@ VERSION = b"WARC/1.1"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
 _END = b"\r\n\r\n"
+_NOTHING = gzip.compress(b"", mtime=0)  # a valid member without content
 ID_PREFIX = "urn:page:"
 
 RECORD = "url string, record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
@@ -63,10 +65,12 @@ def write_archives(pages: DataFrame, folder: str, *, id: str = "page_id", url: s
 
     Of rows with equal payloads the one with the smallest id gets a full record;
     the others refer to it. Null payloads are empty ones; a null address is
-    empty. Rows must have ids; where rows share one, each gets its record. The
-    archives are written by Spark's own text writer with its commit protocol, so
-    any storage that Spark writes to will do, and a lost executor leaves no
-    partial archive.
+    empty. Rows must have ids; where rows share one, each gets its record.
+
+    Each record is a gzip member of its own. The archives are written by Spark's
+    text writer with its commit protocol, so any storage that Spark writes to
+    will do, and a lost executor leaves no partial archive. The writer wants a
+    separator after each line: this is an empty member, which readers pass over.
     """
     body = F.coalesce(F.col(html).cast("string"), F.lit(""))
     rows = pages.select(F.col(id).cast("long").alias("id"), F.col(url).cast("string").alias("url"), body.alias("html"))
@@ -81,12 +85,13 @@ def write_archives(pages: DataFrame, folder: str, *, id: str = "page_id", url: s
             out = []
             for page, address, text, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 payload = text.encode()
-                out.append(record(address, f"{ID_PREFIX}{page}", payload, payload_digest(payload), None if first is None else f"{ID_PREFIX}{first}"))
+                entry = record(address, f"{ID_PREFIX}{page}", payload, payload_digest(payload), None if first is None else f"{ID_PREFIX}{first}")
+                out.append(gzip.compress(entry + _END, mtime=0))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
 
-    linked = rows.join(again, "id", "left").repartition(-(-total // archive_bytes) or 1, "id")
+    linked = rows.repartition(-(-total // archive_bytes) or 1, "id").join(again, "id", "left")
     records = linked.select("id", "url", "html", "first").mapInArrow(run, "record binary")
-    records.select(F.col("record").cast("string")).write.option("lineSep", _END.decode()).text(folder)
+    records.select(F.col("record").cast("string")).write.options(encoding="ISO-8859-1", lineSep=_NOTHING.decode("latin-1")).text(folder)
 
 
 def _parsed(data: bytes, at: int) -> tuple[dict | None, int, str | None]:
@@ -147,6 +152,9 @@ def salvage(data: bytes) -> Iterator[dict]:
         found, end, why = None, at, "neither a record nor a member"
         if data.startswith(_MEMBER, at):
             content, end = _member(data, at)
+            if content == b"" and gap is None:
+                at = end
+                continue
             found, used, why = _parsed(content, 0) if content is not None else (None, 0, "damaged member")
             if found and used != len(content):
                 found, why = None, "member holds more than a record"
