@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 from yearpanel.session import build_session
 
 
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [os.path.dirname(os.path.dirname(__file__)), os.environ.get("PYTHONPATH")]))
+
+
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]

@@ -88,7 +88,7 @@ def test_upsert_resumes_and_is_idempotent(spark, odd, scratch_dir):
     assert same_multiset(resumed.collect(), one_pass.collect())
     # Merging every batch again (a replay) changes nothing.
     store = PanelStore(spark, root)
-    store.merge(feed, catalog, ids[-1], len(ids))
+    store.merge(feed, catalog, ids)
     again = upsert_feed(spark, feed, catalog, root)
     assert same_multiset(again.collect(), one_pass.collect())
 
@@ -122,13 +122,22 @@ def test_stream_latest_restart(spark, odd, scratch_dir):
     assert late.count() == Fd.late_rows(feed).count()
 
 
+def test_upsert_merges_batches_that_come_late(spark, odd, scratch_dir):
+    src = PanelSource(spark, odd)
+    feed, catalog = src.observation_feed, src.indicator_catalog
+    last = feed.agg(F.max("batch_id")).first()[0]
+    upsert_feed(spark, feed.where(F.col("batch_id") == last), catalog, f"{scratch_dir}/late")
+    late = upsert_feed(spark, feed, catalog, f"{scratch_dir}/late").collect()
+    assert same_multiset(late, upsert_feed(spark, feed, catalog, f"{scratch_dir}/at_once").collect())
+
+
 def test_stream_arrival_counts_match_batch(spark, sf001, scratch_dir):
     land = f"{scratch_dir}/landing"
     feed = PanelSource(spark, sf001).observation_feed
     micros = F.unix_micros("received_at")
     cuts = feed.select(F.expr("percentile(unix_micros(received_at), array(0.25, 0.5, 0.75))")).first()[0]
     bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
+    for lo, hi in [*zip(bounds[:-1], bounds[1:])][::-1]:  # the newest rows land first
         part = feed
         if lo is not None:
             part = part.where(micros > lo)
@@ -136,7 +145,8 @@ def test_stream_arrival_counts_match_batch(spark, sf001, scratch_dir):
             part = part.where(micros <= hi)
         part.coalesce(1).write.mode("append").parquet(land)
     got = streams.stream_arrival_counts(spark, sf001, f"{scratch_dir}/work", source_path=land, max_files_per_trigger=1)
-    expected = FS.hourly_counts(feed)
+    hour = F.date_trunc("hour", "received_at").alias("window_start")
+    expected = feed.groupBy(hour, "indicator_code").agg(F.count("*").alias("rows"), F.count_if(F.col("value").isNull()).alias("null_values"))
     assert same_multiset(got.collect(), expected.collect()), diff(got.collect(), expected.collect())
 
 

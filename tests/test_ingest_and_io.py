@@ -13,6 +13,7 @@ import pytest
 
 from tests.compare import same_multiset
 from yearpanel.plans import ingest, jobs
+from yearpanel.plans.star import Star
 from yearpanel.schemas import COUNTRIES_RAW, INDICATOR_CATALOG, LANDED_PAYLOADS
 from yearpanel.sources import payloads as P
 from yearpanel.sources.catalog import run_sql
@@ -136,23 +137,31 @@ def test_publish_twice_is_idempotent(spark, sf001):
     assert spark.table("fact_demographics").schema["population_total"].dataType.simpleString() == "bigint"
 
 
-def test_bundled_sql_matches_dataframe_findings(spark, sf001):
-    from yearpanel.plans import findings
-    from yearpanel.sources.catalog import bundled_sql
+def test_sql_runs_over_the_tables_of_the_folder_given(spark, sf001, odd):
+    count = "select count(*) as n from fact_demographics"
+    for folder in (odd, sf001):
+        (row,) = jobs.run_sql_file(spark, folder, count).collect()
+        published = {r.table_name: r.row_count for r in jobs.publish_star_schema(spark, folder).collect()}
+        assert published["fact_demographics"] == row.n
+    assert run_sql(spark, f"{count} where country_code = :code;", {"code": "it's"}).first().n == 0
 
-    pairs = {
-        "fertility_by_decade.sql": findings.fertility_by_decade,
-        "life_expectancy_by_region.sql": findings.life_expectancy_by_region,
-        "ageing_by_decade.sql": findings.ageing_by_decade,
-        "growth_by_income_group.sql": findings.growth_by_income_group,
-        "fastest_fertility_transition.sql": findings.fastest_fertility_transition,
-        "most_populous.sql": findings.most_populous,
-    }
-    for name, fn in pairs.items():
-        got = jobs.run_sql_file(spark, sf001, bundled_sql(name)).collect()
-        assert [tuple(r) for r in got] == [tuple(r) for r in fn(spark, sf001).collect()], name
-    named = run_sql(spark, bundled_sql("entity_decade_profile.sql"), {"name": "Meridia, Grand Rep. of"}).collect()
-    assert [tuple(r) for r in named] == [tuple(r) for r in findings.entity_decade_profile(spark, sf001).collect()]
+
+def test_bundled_sql_counts_youthful_entities(spark, sf001):
+    star = Star(spark, sf001)
+    region = {r.country_code: r.region for r in star.dim.collect()}
+    expected = {}
+    for r in star.fact().collect():
+        if r.pct_age_0_14 is not None and r.pct_age_0_14 >= 40:
+            codes, last = expected.setdefault(region[r.country_code], (set(), 0))
+            expected[region[r.country_code]] = (codes | {r.country_code}, max(last, r.year))
+    got = {r.region: (r.entities, r.last_year) for r in jobs.run_sql_file(spark, sf001).collect()}
+    assert got == {k: (len(codes), last) for k, (codes, last) in expected.items()}
+
+
+def test_text_after_a_page_is_unparsable(spark):
+    bodies = ['[{"page":1},[{"a":1}]]', '[{"page":1},[{"a":1}]] stray', '[{"page":1},[{"a":1}]],[2]', "[1"]
+    pages = P.parsed_pages(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "payload_id long, body string"))
+    assert [r.status for r in pages.orderBy("payload_id").collect()] == ["ok", "unparsable", "unparsable", "unparsable"]
 
 
 def test_metadata_changes(spark):

@@ -180,6 +180,9 @@ def test_forecast_shape(spark, sf001):
     for r in rows:
         per.setdefault(r.country_code, []).append(r.year - r.last_year)
     assert per and all(sorted(v) == [1, 2, 3, 4, 5] for v in per.values())
+    known = Star(spark, sf001).fact().where("life_expectancy is not null").select("country_code").distinct()
+    assert {r.country_code for r in known.collect()} == set(per)
+    assert all(r.forecast is not None for r in rows)
 
 
 def test_forecast_beats_last_value_on_held_out_years(spark, sf001):

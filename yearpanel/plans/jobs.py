@@ -24,7 +24,6 @@ from yearpanel.sources.catalog import (
     bundled_sql,
     publish_table,
     qualified,
-    register_views,
     run_sql,
 )
 from yearpanel.sources.csv_io import read_csv, write_csv
@@ -48,8 +47,8 @@ def publish_star(
     publish_table(star.dim, DIM_TABLE, database)
     fact = star.fact().sortWithinPartitions("country_code", "year")
     publish_table(fact, FACT_TABLE, database, ("year",) if partition_fact_by_year else ())
-    dim_t = spark.table(qualified(DIM_TABLE, database))
-    fact_t = spark.table(qualified(FACT_TABLE, database))
+    dim_t = spark.table(qualified(spark, DIM_TABLE, database))
+    fact_t = spark.table(qualified(spark, FACT_TABLE, database))
     return dim_t, fact_t
 
 
@@ -88,15 +87,13 @@ def run_sql_file(
     sql_text: str | None = None,
     args: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Run one SQL statement over dim_country and fact_demographics.
+    """Publish the star schema of ``source_dir`` and run one SQL statement over it.
 
-    The two names are bound to the star schema of ``source_dir`` as
-    session views.  Without ``sql_text`` the bundled fertility-by-decade
-    finding runs.
+    The statement finds the tables as dim_country and fact_demographics.
+    Without ``sql_text`` the bundled example runs.
     """
-    star = Star(spark, source_dir)
-    register_views({DIM_TABLE: star.dim, FACT_TABLE: star.fact()})
-    text = sql_text if sql_text is not None else bundled_sql("fertility_by_decade.sql")
+    publish_star(spark, source_dir)
+    text = sql_text if sql_text is not None else bundled_sql("youthful_entities_per_region.sql")
     return run_sql(spark, text, args)
 
 

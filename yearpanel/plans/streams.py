@@ -41,7 +41,6 @@ def stream_arrival_counts(
     spark: SparkSession,
     source_dir: str,
     work_dir: str | None = None,
-    watermark: str = "1 hour",
     source_path: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
@@ -50,8 +49,8 @@ def stream_arrival_counts(
     work = work_dir or new_work_dir(spark, "arrival_counts")
     path = source_path or src.path("observation_feed")
     stream = FS.read_feed_stream(spark, path, max_files_per_trigger)
-    FS.run([FS.start_arrival_counts(stream, work, watermark)])
-    return FS.arrival_counts(spark, work, spark.read.parquet(FS.stream_source(path)))
+    FS.run([FS.start_arrival_counts(stream, work)])
+    return FS.arrival_counts(spark, work)
 
 
 def incremental_payload_ingest(

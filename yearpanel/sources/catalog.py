@@ -1,7 +1,8 @@
 """Publishing the star schema to the Spark catalog and querying it with SQL.
 
-Publishing replaces each table in full (``mode('overwrite')``), so running
-it twice leaves the same tables.  SQL runs through ``spark.sql`` with named
+Publishing writes each version of a table to a new folder and then points the
+table's name at it, so running it twice leaves the same tables, and folders
+left by earlier sessions do no harm.  SQL runs through ``spark.sql`` with named
 parameters, so a value such as an entity name with an apostrophe is bound,
 never spliced into the text.
 
@@ -13,6 +14,7 @@ zero while ``bround`` rounds half to even.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from importlib import resources
 
@@ -22,22 +24,21 @@ DIM_TABLE = "dim_country"
 FACT_TABLE = "fact_demographics"
 
 
-def qualified(name: str, database: str | None) -> str:
-    return f"{database}.{name}" if database else name
+def qualified(spark: SparkSession, name: str, database: str | None) -> str:
+    """The table's full name; a bare one could mean a view of the session."""
+    return f"{database or spark.catalog.currentDatabase()}.{name}"
 
 
 def publish_table(df: DataFrame, name: str, database: str | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """Replace a catalog table with ``df`` (Parquet), keeping names and types."""
-    writer = df.write.mode("overwrite").format("parquet")
+    spark = df.sparkSession
+    table = qualified(spark, name, database)
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(name, database))
-
-
-def register_views(views: Mapping[str, DataFrame]) -> None:
-    """Expose DataFrames to SQL under the given names (session-scoped)."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+        spark.catalog.recoverPartitions(table)
 
 
 def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None = None) -> DataFrame:

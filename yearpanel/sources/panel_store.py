@@ -42,6 +42,7 @@ COMMIT = T.StructType(
         T.StructField("version", T.StringType()),
         T.StructField("last_batch_id", T.LongType()),
         T.StructField("batches", T.LongType()),
+        T.StructField("batch_ids", T.ArrayType(T.LongType())),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
@@ -95,32 +96,37 @@ class PanelStore:
         commits = self._commits()
         if commits is None:
             return None
-        top = commits.orderBy(F.desc("last_batch_id"), F.desc("committed_at")).limit(1).collect()
+        top = commits.orderBy(F.desc("committed_at")).limit(1).collect()
         if not top:
             return None
         return top[0]["version"], top[0]["last_batch_id"]
 
+    def merged_batches(self) -> DataFrame | None:
+        """Ids of all batches merged so far, in whatever order they came."""
+        commits = self._commits()
+        return None if commits is None else commits.select(F.explode("batch_ids").alias("batch_id")).distinct()
+
     def current(self) -> DataFrame | None:
         head = self.head()
         if head is None:
             return None
         return self.spark.read.parquet(f"{self.root}/{head[0]}")
 
-    def _commit(self, version: str, last_batch_id: int, batches: int) -> None:
-        row = [(version, int(last_batch_id), int(batches))]
-        record = self.spark.createDataFrame(row, "version string, last_batch_id long, batches long")
+    def _commit(self, version: str, batch_ids: list[int]) -> None:
+        row = [(version, max(batch_ids), len(batch_ids), batch_ids)]
+        record = self.spark.createDataFrame(row, "version string, last_batch_id long, batches long, batch_ids array<long>")
         record.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(
             self.commits_path
         )
 
-    def merge(self, deliveries: DataFrame, catalog: DataFrame, last_batch_id: int, batches: int) -> str:
+    def merge(self, deliveries: DataFrame, catalog: DataFrame, batch_ids: list[int]) -> str:
         """Merge one group of delivery batches and commit a new version."""
         new = delivery_panel(deliveries, catalog)
         old = self.current()
         merged = new if old is None else merge_panels(old, new)
         version = f"version={uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(f"{self.root}/{version}")
-        self._commit(version, last_batch_id, batches)
+        self._commit(version, batch_ids)
         return version
 
 
@@ -136,21 +142,19 @@ def upsert_feed(
     root: str,
     batches_per_commit: int = 64,
 ) -> DataFrame:
-    """Merge every feed batch after the last committed one into the store.
+    """Merge every feed batch that is not in the store yet, however late it comes.
 
     Batches are taken in ``batch_id`` order, ``batches_per_commit`` per
     merge; each merge is one aggregation, not a per-batch loop of jobs.
     Returns the wide panel of winning values.
     """
     store = PanelStore(spark, root)
-    head = store.head()
-    pending = feed if head is None else feed.where(F.col("batch_id") > F.lit(head[1]))
+    merged = store.merged_batches()
+    pending = feed if merged is None else feed.join(merged, "batch_id", "left_anti")
     # Batch ids are delivery metadata (hundreds per year), not data rows.
     ids = [r[0] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
     for group in _chunks(ids, max(1, batches_per_commit)):
-        lo, hi = group[0], group[-1]
-        rows = pending.where(F.col("batch_id").between(lo, hi))
-        store.merge(rows, catalog, hi, len(group))
+        store.merge(feed.where(F.col("batch_id").isin(group)), catalog, group)
     current = store.current()
     if current is None:
         schema = T.StructType(

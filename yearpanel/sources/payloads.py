@@ -51,12 +51,14 @@ def parsed_pages(payloads: DataFrame) -> DataFrame:
     ``status`` is unparsable, bad_envelope, empty or ok (repeats are found
     separately); ``records`` counts the records of an ok page.
     """
-    envelope = F.json_array_length("body")
+    # Inside brackets of our own a body is one element, unless text follows its closing bracket.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    envelope = F.when(alone, F.json_array_length("body"))
     n_records = F.coalesce(F.json_array_length(record_list()), F.lit(0))
     status = (
         F.when(envelope == 2, F.when(n_records == 0, F.lit(EMPTY)).otherwise(F.lit(OK)))
         .when(envelope.isNotNull(), F.lit(BAD_ENVELOPE))
-        .when(F.try_parse_json("body").isNull(), F.lit(UNPARSABLE))
+        .when(~F.coalesce(alone, F.lit(False)) | F.try_parse_json("body").isNull(), F.lit(UNPARSABLE))
         .otherwise(F.lit(BAD_ENVELOPE))
     )
     return (

@@ -132,24 +132,17 @@ def _read_dir(spark: SparkSession, path: str) -> DataFrame | None:
 # --------------------------------------------------------------------------
 
 
-def start_arrival_counts(
-    feed_stream: DataFrame, work_dir: str, watermark: str = "1 hour", available_now: bool = True
-) -> StreamingQuery:
-    """Rows and null values per indicator per arrival hour, emitted once final.
+def start_arrival_counts(feed_stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Log each arriving row's hour, indicator and whether its value is missing.
 
-    Windows are on ``received_at``; a window is written (append mode) once
-    the watermark, ``watermark`` behind the latest arrival, has passed its
-    end.
+    Spark's file sink writes every row exactly once across restarts.  There is no
+    watermark, so no row comes too late to count.
     """
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    counts = (
-        feed_stream.withWatermark("received_at", watermark)
-        .groupBy(F.window("received_at", "1 hour").alias("w"), "indicator_code")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("null_values"))
-        .select(F.col("w.start").alias("window_start"), "indicator_code", "rows", "null_values")
-    )
     return (
-        counts.writeStream.format("parquet")
+        feed_stream.select("received_at", "indicator_code", F.col("value").isNull().alias("missing"))
+        .select(F.date_trunc("hour", "received_at").alias("window_start"), "indicator_code", "missing")
+        .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{work_dir}/checkpoints/arrivals")
         .trigger(**trigger)
@@ -157,33 +150,16 @@ def start_arrival_counts(
     )
 
 
-def hourly_counts(feed: DataFrame) -> DataFrame:
-    """The batch form of the hourly counts, for rows of still-open windows."""
-    return (
-        feed.groupBy(F.window("received_at", "1 hour").alias("w"), "indicator_code")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("null_values"))
-        .select(F.col("w.start").alias("window_start"), "indicator_code", "rows", "null_values")
+def arrival_counts(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Rows and missing values per arrival hour and indicator, over all rows logged so far."""
+    logged = _read_dir(spark, f"{work_dir}/arrivals")
+    if logged is None:
+        logged = spark.createDataFrame([], "window_start timestamp, indicator_code string, missing boolean")
+    return logged.groupBy("window_start", "indicator_code").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("missing").alias("null_values")
     )
 
 
-def arrival_counts(spark: SparkSession, work_dir: str, feed: DataFrame) -> DataFrame:
-    """Emitted (closed) windows plus the windows still open at end of input.
-
-    When the input ends, the newest windows are still open; they are closed
-    by counting the source rows that arrived from the end of the last
-    emitted window on (a filter the Parquet scan pushes down).
-    """
-    emitted = _read_dir(spark, f"{work_dir}/arrivals")
-    if emitted is None:
-        return hourly_counts(feed)
-    cutoff = emitted.agg(F.max("window_start")).first()[0]
-    if cutoff is None:
-        return hourly_counts(feed)
-    boundary = F.lit(cutoff).cast("timestamp") + F.expr("INTERVAL 1 HOUR")
-    tail = hourly_counts(feed.where(F.col("received_at") >= boundary))
-    return emitted.select("window_start", "indicator_code", "rows", "null_values").unionByName(tail)
-
-
 # --------------------------------------------------------------------------
 # Exactly-once incremental ingest of landed pages.
 # --------------------------------------------------------------------------
