@@ -26,7 +26,7 @@ from yearpanel.llm.words import annotated, free_name, mixed, small_batches, wind
 PLACES = 128  # minwise hashes in a sketch
 TREES = 10
 SMALL_NODE = 128  # documents that are compared exhaustively
-DEEPEST = 8  # what still agrees after so many choices is taken for candidates without comparison
+DEEPEST = 5  # what still agrees after so many choices is taken for candidates without comparison
 BLOCK = 512  # documents of a cluster whose whole sets are compared in one task
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
