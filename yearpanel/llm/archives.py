@@ -86,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, *, id: str = "page_id", url: s
             for page, address, text, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 payload = text.encode()
                 entry = record(address, f"{ID_PREFIX}{page}", payload, payload_digest(payload), None if first is None else f"{ID_PREFIX}{first}")
-                out.append(gzip.compress(entry + _END, mtime=0))
+                out.append(gzip.compress(entry + _END, compresslevel=3, mtime=0))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
 
     linked = rows.repartition(-(-total // archive_bytes) or 1, "id").join(again, "id", "left")
