@@ -132,12 +132,16 @@ def _parsed(data: bytes, at: int) -> tuple[dict | None, int, str | None]:
 
 def _member(data: bytes, at: int) -> tuple[bytes | None, int]:
     """The content of the gzip member that begins at ``at``, and where it ends; None if it is damaged."""
-    unzip = zlib.decompressobj(31)
-    try:
-        content = unzip.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None, at
-    return (content, len(data) - len(unzip.unused_data)) if unzip.eof else (None, at)
+    unzip, content = zlib.decompressobj(31), []
+    end = at
+    while end < len(data) and not unzip.eof:  # in pieces, as what follows the member is copied each time
+        piece = data[end : end + 16384]
+        try:
+            content.append(unzip.decompress(piece))
+        except zlib.error:
+            return None, at
+        end += len(piece)
+    return (b"".join(content), end - len(unzip.unused_data)) if unzip.eof else (None, at)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
