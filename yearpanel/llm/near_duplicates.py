@@ -156,10 +156,11 @@ def _links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray
     return np.nonzero(np.triu(100 * common.astype(np.float64) >= percent * union, 1))
 
 
-def _confirmed(docs: DataFrame, clusters: DataFrame, id: str, text: str, length: int, percent: int) -> DataFrame:
+def _confirmed(docs: DataFrame, clusters: DataFrame, id: str, text: str, length: int, percent: int, folder: str) -> DataFrame:
     """Links (a, b) between documents of the same cluster, by their whole sets."""
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = clusters.join(sizes, "component").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+    # Written first, so that its size is known: while it is small enough to broadcast, no text is shuffled.
+    placed = saved(clusters.join(sizes, "component").withColumn("block", F.expr("pmod(xxhash64(node), blocks)")), folder)
     rows = docs.select(F.col(id).cast("long").alias("node"), F.col(text).cast("string").alias("text")).join(placed, "node")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +208,7 @@ def group_near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "t
     first = rows.where("n > 0").groupBy("one", "two", "n").agg(F.min(F.struct("id", "sketch", "small")).alias("first"))
     distinct = saved(first.select("one", "two", "n", "first.*"), folder)
     clusters = components(_candidates(distinct, percent / 100, folder), folder)
-    groups = components(_confirmed(docs, clusters, id, text, length, percent), folder)
+    groups = components(_confirmed(docs, clusters, id, text, length, percent, folder), folder)
     same = distinct.select("one", "two", "n", F.col("id").alias("node")).join(groups, "node", "left")
     same = same.select("one", "two", "n", F.coalesce("component", "node").alias("component"))
     found = rows.select("id", "n", "one", "two").join(same, ["one", "two", "n"], "left").groupBy("id").agg(F.max("n").alias("n_shingles"), F.min("component").alias("component"))
