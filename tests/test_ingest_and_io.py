@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import same_multiset
@@ -115,6 +117,21 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch_dir):
     assert same_multiset(back.collect(), df.collect())
 
 
+def test_csv_quotes_what_needs_it(spark, scratch_dir):
+    df = spark.createDataFrame([(" a", None, 1), ("", 'x"y,\r\nz', None), ("b\\", "c d", 3)], "p string, q string, n int")
+    jobs.write_csv(df.coalesce(1), f"{scratch_dir}/csv")
+    (part,) = Path(f"{scratch_dir}/csv").glob("*.txt")
+    assert part.read_bytes() == b'p,q,n\n" a",,1\n"","x""y,\r\nz",\nb\\,c d,3\n'
+    assert same_multiset(jobs.read_csv(spark, f"{scratch_dir}/csv", df.schema).collect(), df.collect())
+
+
+def test_star_survives_csv(spark, odd, scratch_dir):
+    star = Star(spark, odd)
+    want = star.fact().join(star.dim, "country_code").collect()
+    for _ in range(2):  # a rerun replaces the exports
+        assert same_multiset(jobs.star_csv_exchange(spark, odd, scratch_dir).collect(), want)
+
+
 def test_csv_round_trip_on_odd_folder(spark, odd, scratch_dir):
     back = jobs.csv_round_trip_raw(spark, odd, f"{scratch_dir}/countries")
     assert same_multiset(back.collect(), PanelSource(spark, odd).countries_raw.collect())

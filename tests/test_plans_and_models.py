@@ -202,3 +202,23 @@ def test_forecast_beats_last_value_on_held_out_years(spark, sf001):
     ).first()
     assert n > 0
     assert model_err <= naive_err
+
+
+def test_forecast_accuracy_uses_only_earlier_years(spark):
+    rows = [("A", y, 50.0 + y - 2000) for y in range(2000, 2011)] + [("B", 1990, 60.0), ("B", 2010, 70.0), ("C", 2010, 70.0)]
+    fact = spark.createDataFrame(rows, "country_code string, year int, life_expectancy double")
+    found = {(r.country_code, r.year): r for r in S.forecast_accuracy(fact).collect()}
+    assert sorted(found) == [("A", y) for y in range(2006, 2011)] + [("B", 2010)]
+    assert found["A", 2006].last_known == 55 and found["A", 2006].actual == 56
+    assert found["A", 2007].forecast == pytest.approx(55 + 0.8 + 0.64)
+    assert found["B", 2010].forecast == 60 and found["B", 2010].abs_error == 10
+
+
+def test_stage_profile_adds_up(spark, sf001):
+    recent = S.most_recent_values(Star(spark, sf001).fact()).collect()
+    profile = models.transition_stage_profile(spark, sf001).collect()
+    for m in {r.measure for r in recent}:
+        mine, values = [r for r in profile if r.measure == m], [r.value for r in recent if r.measure == m]
+        assert sum(r.entities for r in mine) == len({r.country_code for r in recent})
+        assert sum(r.entities_with_value for r in mine) == len(values)
+        assert sum(r.entities_with_value * (r.mean_latest or 0) for r in mine) == pytest.approx(sum(values))

@@ -67,21 +67,25 @@ def decade(year: str | Column) -> Column:
     return (y - F.pmod(y, F.lit(10))).cast("int")
 
 
-def units(c: str | Column, scale: int) -> Column:
-    """A measure with ``scale`` units per value as an exact decimal integer.
-
-    ``scale`` is 100 for the 2-place rates and 1 for the headcount.
-    """
-    if scale == 1:
-        return col_(c).cast("decimal(38,0)")
-    return F.rint(col_(c) * scale).cast("decimal(38,0)")
-
-
 def int_div(a: Column, b: Column) -> Column:
     """Integer quotient ``a div b`` (truncated toward zero) as a bigint."""
     return F.call_function("div", a, b)
 
 
+def unit_sum(c: str | Column, scale: int) -> Column:
+    """Aggregate: exact sum of a measure with ``scale`` units per value.
+
+    ``scale`` is 100 for the 2-place rates and 1 for the headcount.  Rows are
+    added as bigints, far faster than decimals; headcounts are added as
+    millions and remainder, so that no sum overflows.
+    """
+    if scale == 1:
+        people, million = col_(c).cast("long"), F.lit(1_000_000)
+        millions = F.sum(int_div(people, million)).cast("decimal(20,0)") * million
+        return (millions + F.sum(people % million).cast("decimal(20,0)")).cast("decimal(38,0)")
+    return F.sum(F.rint(col_(c) * scale).cast("long")).cast("decimal(38,0)")
+
+
 def round_half_away_ratio(
     total: Column, count: Column, scale: int, digits: int
 ) -> Column:
@@ -114,13 +118,13 @@ def exact_mean(total: Column, count: Column, scale: int) -> Column:
 def mean_rounded(c: str | Column, scale: int, digits: int) -> Column:
     """Aggregate: exact mean of non-null values rounded half away from zero."""
     x = col_(c)
-    return round_half_away_ratio(F.sum(units(x, scale)), F.count(x), scale, digits)
+    return round_half_away_ratio(unit_sum(x, scale), F.count(x), scale, digits)
 
 
 def mean_exact(c: str | Column, scale: int) -> Column:
     """Aggregate: exact unrounded mean of non-null values (double)."""
     x = col_(c)
-    return exact_mean(F.sum(units(x, scale)), F.count(x), scale)
+    return exact_mean(unit_sum(x, scale), F.count(x), scale)
 
 
 def scale_of(measure: str) -> int:

@@ -21,7 +21,7 @@ from yearpanel.functions.expressions import (
     round_half_away_ratio,
     scale_of,
     to_decimal2,
-    units,
+    unit_sum,
 )
 from yearpanel.schemas import MEASURES
 
@@ -61,7 +61,7 @@ def period_trend(
         name, a, b, digits = gap
         if a not in complete_cases or b not in complete_cases:
             raise ValueError("gap measures must be listed in complete_cases")
-        diff = F.sum(units(a, 100)) - F.sum(units(b, 100))
+        diff = unit_sum(a, 100) - unit_sum(b, 100)
         aggs.append(round_half_away_ratio(diff, F.count(F.lit(1)), 100, digits).alias(name))
     return rows.groupBy(*keys).agg(*aggs)
 
@@ -105,7 +105,7 @@ def _profile_aggs() -> list[Column]:
     aggs = [mean_rounded(m, 100, d).alias(out) for out, (m, d) in PROFILE_MEASURES.items()]
     pop = F.col("population_total")
     aggs.append(
-        round_half_away_ratio(F.sum(pop.cast("decimal(38,0)")), F.count(pop), 1_000_000, 0).alias(
+        round_half_away_ratio(unit_sum(pop, 1), F.count(pop), 1_000_000, 0).alias(
             "population_millions"
         )
     )

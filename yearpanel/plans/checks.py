@@ -101,3 +101,8 @@ def fertility_trend_slopes(spark: SparkSession, source_dir: str) -> DataFrame:
 def life_expectancy_forecast(spark: SparkSession, source_dir: str, horizon: int = 5) -> DataFrame:
     """Five-year damped-trend life-expectancy forecast per entity."""
     return S.damped_trend_forecast(Star(spark, source_dir).fact(), "life_expectancy", horizon)
+
+
+def life_expectancy_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of the life-expectancy forecast on each entity's last five years."""
+    return S.forecast_accuracy(Star(spark, source_dir).fact(), "life_expectancy")

@@ -109,3 +109,17 @@ def csv_round_trip_raw(spark: SparkSession, source_dir: str, folder: str | None
     raw = star.source.countries_raw.select(*[F.col(f.name).cast(f.dataType) for f in COUNTRIES_RAW])
     out = folder or f"{new_work_dir(spark, 'csv_export')}/countries_raw"
     return csv_round_trip(spark, raw, out)
+
+
+def star_csv_exchange(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the clean dimension and fact as CSV and join them as read back.
+
+    A rerun with the same ``folder`` replaces both exports.
+    """
+    star = Star(spark, source_dir)
+    out = folder or new_work_dir(spark, "csv_export")
+    back = {}
+    for name, table in ((DIM_TABLE, star.dim), (FACT_TABLE, star.fact())):
+        write_csv(table, f"{out}/{name}", mode="overwrite")
+        back[name] = read_csv(spark, f"{out}/{name}", table.schema)
+    return back[FACT_TABLE].join(back[DIM_TABLE], "country_code")
