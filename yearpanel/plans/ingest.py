@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearpanel.functions.expressions import strip_text
@@ -105,3 +105,34 @@ def country_metadata_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     src = PanelSource(spark, source_dir)
     pages = P.parsed_pages(src.landed_payloads.where(F.col("endpoint") == "country"))
     return metadata_changes(P.country_records(pages), src.countries_raw)
+
+
+def attribute_versions(countries_raw: DataFrame, records: DataFrame) -> DataFrame:
+    """Every version of an entity's attributes, with the time it was valid.
+
+    The first version is the row of ``countries_raw``, if there is one.  Dated
+    ``records`` follow in order of landing; one that differs from the record
+    before begins a new version.  Texts are compared and returned stripped.
+    """
+    texts = ["country_name", "region", "income_group", "capital_city"]
+    first = countries_raw.select("country_code", *texts, "is_aggregate", F.lit(None).cast("struct<landed_at: timestamp, payload_id: bigint>").alias("landed"), F.lit(0).alias("place"))
+    rows = first.unionByName(records).withColumns({c: strip_text(c) for c in texts})
+    rows = rows.withColumn("capital_city", F.nullif("capital_city", F.lit("")))
+    w = Window.partitionBy("country_code").orderBy(F.asc_nulls_first("landed"), "place")
+    state = F.struct(*texts, "is_aggregate")
+    begun = rows.withColumn("same", F.lag(state).over(w).eqNullSafe(state)).where("not same")
+    return begun.select(
+        "country_code",
+        F.row_number().over(w).alias("version"),
+        F.col("landed.landed_at").alias("valid_from"),
+        F.lead("landed.landed_at").over(w).alias("valid_to"),
+        *texts,
+        "is_aggregate",
+    )
+
+
+def dim_country_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of every entity's attributes as new country pages change them."""
+    src = PanelSource(spark, source_dir)
+    pages = P.parsed_pages(src.landed_payloads.where(F.col("endpoint") == "country"))
+    return attribute_versions(src.countries_raw, P.dated_country_records(pages))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearpanel.operators import analytics as A
-from yearpanel.operators.model import sorted_fact
+from yearpanel.operators.model import build_dim, build_fact, sorted_fact
 from yearpanel.operators.quality import quality_report
+from yearpanel.plans.ingest import ingest_country_payloads, ingest_indicator_payloads
 from yearpanel.plans.star import Star
 from yearpanel.schemas import COUNTRIES_RAW
 from yearpanel.session import new_work_dir
@@ -81,6 +82,25 @@ def publish_star_schema(spark: SparkSession, source_dir: str, database: str | No
     return counts[0].unionByName(counts[1])
 
 
+def rebuild_star_from_payloads(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """From landed API pages to a published star schema, in one job.
+
+    Writes both raw tables and the unusable pages, publishes the tables
+    ``rebuilt_dim_country`` and ``rebuilt_fact_demographics``, logs their
+    quality and row counts, and returns the fact.
+    """
+    dim = build_dim(ingest_country_payloads(spark, source_dir))
+    fact = build_fact(ingest_indicator_payloads(spark, source_dir), dim)
+    published = []
+    for table, name in ((dim, f"rebuilt_{DIM_TABLE}"), (fact, f"rebuilt_{FACT_TABLE}")):
+        publish_table(table, name, database)
+        published.append(spark.table(qualified(spark, name, database)))
+        log.info("published %s: %s rows", name, published[-1].count())
+    for row in quality_report(published[1], published[0]).collect():
+        log.info("quality %s %s = %s", row["metric"], row["subject"] or "", row["value"])
+    return published[1]
+
+
 def run_sql_file(
     spark: SparkSession,
     source_dir: str,

@@ -169,17 +169,33 @@ def widen_records(records: DataFrame, measures: tuple[str, ...] = MEASURES) -> D
     )
 
 
+def _country_columns(record: str = "") -> list[Column]:
+    """The raw entity columns of a country record, whose fields lie below ``record``."""
+    field = lambda name: F.col(f"{record}{name}")
+    return [
+        field("id").alias("country_code"),
+        field("name").alias("country_name"),
+        field("region.value").alias("region"),
+        field("incomeLevel.value").alias("income_group"),
+        F.when(field("capitalCity") != "", field("capitalCity")).alias("capital_city"),
+        field("region.value").eqNullSafe(F.lit("Aggregates")).alias("is_aggregate"),
+    ]
+
+
 def country_records(pages: DataFrame) -> DataFrame:
     """One row per distinct record of the usable country pages, as sent."""
     valid = pages.where((F.col("endpoint") == "country") & (F.col("status") == OK))
-    recs = valid.select(F.inline(F.from_json(record_list(), COUNTRY_RECORD)))
-    capital = F.col("capitalCity")
-    region = F.col("region.value")
-    return recs.select(
-        F.col("id").alias("country_code"),
-        F.col("name").alias("country_name"),
-        region.alias("region"),
-        F.col("incomeLevel.value").alias("income_group"),
-        F.when(capital != "", capital).alias("capital_city"),
-        region.eqNullSafe(F.lit("Aggregates")).alias("is_aggregate"),
-    ).distinct()
+    return valid.select(F.inline(F.from_json(record_list(), COUNTRY_RECORD))).select(*_country_columns()).distinct()
+
+
+def dated_country_records(pages: DataFrame) -> DataFrame:
+    """Every record of the usable country pages with ``landed`` and its ``place`` on the page.
+
+    ``landed`` is the (landed_at, payload_id) of the first page with the same
+    body.  Records are compared by the digest of their page, so no body is shuffled.
+    """
+    valid = pages.where((F.col("endpoint") == "country") & (F.col("status") == OK))
+    records = valid.select("digest", "landed_at", "payload_id", F.posexplode(F.from_json(record_list(), COUNTRY_RECORD)).alias("place", "r"))
+    rows = records.select("digest", "landed_at", "payload_id", "place", *_country_columns("r."))
+    columns = [c for c in rows.columns if c not in ("landed_at", "payload_id")]
+    return rows.groupBy(*columns).agg(F.min(F.struct("landed_at", "payload_id")).alias("landed")).drop("digest")
