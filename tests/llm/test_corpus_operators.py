@@ -258,6 +258,25 @@ def test_vectors_match_all_pairs(spark: SparkSession) -> None:
     assert len(found) == len(rows) + len(odd) and vectors.link_vectors(table.limit(0)).count() == 0
 
 
+def test_copies_of_vectors_and_shared_ids_match_all_pairs(spark: SparkSession) -> None:
+    draw = np.random.default_rng(3)
+    base = np.repeat(draw.standard_normal((15, 8)), 4, axis=0) + 0.15 * draw.standard_normal((60, 8))
+    ids, at = draw.integers(0, 400, 600), np.where(draw.random(600) < 0.3, 0, draw.integers(0, 60, 600))
+    unit = base / np.linalg.norm(base, axis=1)[:, None]
+    rows, links = unit[at], np.zeros((400, 400), np.int64)
+    np.add.at(links, (ids[:, None], ids[None]), (rows @ rows.T >= 0.95) & (ids[:, None] != ids[None]))
+    expected = groups(sorted({*ids.tolist()}), lambda a, b: links[a, b])
+    table = spark.createDataFrame([(i, base[k].tolist()) for i, k in zip(ids.tolist(), at, strict=True)], "vec_id long, embedding array<double>")
+    found = vectors.link_vectors(table, cell_rows=60, block_rows=4).collect()
+    assert len(found) == 600 and {(r.id, r.n_links, r.component_id) for r in found} == {(i, links[i].sum(), c) for i, c in expected.items()}
+
+
+def test_pairs_of_like_vectors_come_in_bounded_pieces() -> None:
+    x = np.tile([0.6, 0.8], (3000, 1))
+    sizes = [len(i) for i, _ in vectors._pairs(x, x[:100], 0.95)]
+    assert sum(sizes) == 300_000 and max(sizes) <= 512 * 100
+
+
 def test_toxicity_on_held_out_texts(spark: SparkSession, empty: DataFrame) -> None:
     draw, texts = random.Random(4), random_texts(500, seed=9)
     rows = []

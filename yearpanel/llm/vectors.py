@@ -53,38 +53,63 @@ def _cells(x: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray
     return home, visits
 
 
-def _pairs(x: np.ndarray, own: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (i, j) of rows of x with a cosine of at least ``least``, j among ``own``, found block by block."""
-    short, firsts, seconds = x.astype(np.float32), [], []
-    for at in range(0, len(x), 1024):
-        i, j = np.nonzero(short[at : at + 1024] @ short[own].T >= least - 1e-4)
-        i, j = i + at, own[j]
-        exact = np.einsum("ij,ij->i", x[i], x[j]) >= least
-        firsts.append(i[exact])
-        seconds.append(j[exact])
-    return np.concatenate(firsts), np.concatenate(seconds)
-
-
-def _compare(cell: int, block: int, ids: np.ndarray, home: np.ndarray, blocks: np.ndarray, visits: pa.Array, x: np.ndarray, least: float) -> Iterator[tuple]:
-    """Links of all that are compared in a cell with one block of its own vectors.
-
-    Yields rows, how many links each has, and the smallest row each leads to.
+def _pairs(x: np.ndarray, y: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (i, j) of rows of x and y with a cosine of at least ``least``, for some rows of x at a time."""
+    short, other = x.astype(np.float32), y.astype(np.float32).T
+    for at in range(0, len(x), 512):
+        product = short[at : at + 512] @ other
+        i, j = np.nonzero(product >= least - 1e-4)
+        close = np.flatnonzero(product[i, j] < least + 1e-4)  # too close for short numbers
+        i, fit = i + at, np.ones(i.size, bool)
+        for some in np.split(close, range(1 << 16, close.size, 1 << 16)):
+            fit[some] = np.einsum("ij,ij->i", x[i[some]], y[j[some]]) >= least
+        yield i[fit], j[fit]
+
+
+def _compare(cell: int, own: np.ndarray, met: np.ndarray, part: dict[str, np.ndarray], visits: pa.Array, x: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+    """Links between the rows ``own``, which belong to the cell, and the rows ``met``, which may be guests.
+
+    Returns rows with links, how many other vectors each is linked with, its own
+    copies included, and the row of smallest id that each leads to.
     """
-    i, j = _pairs(x, np.flatnonzero((home == cell) & (blocks == block)), least)
-    guest = home[i] != cell
-    count = guest & (ids[i] != ids[j]) | ~guest & (ids[i] < ids[j])
-    # A pair from two cells may meet in both; it counts in the one of smaller number.
-    for other in np.flatnonzero(count & guest & (home[i] < cell)):
-        count[other] = home[i[other]] not in visits[j[other]].as_py()
-    i, j = i[count], j[count]
-    if i.size:
-        order = np.argsort(ids, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(order.size)
-        label = order[lowest_labels(rank[i], rank[j], ids.size)][rank]
-        count = np.bincount(i, minlength=ids.size) + np.bincount(j, minlength=ids.size)
-        own = np.flatnonzero(count)
-        yield ids[own], count[own], ids[label[own]]
+    ids, nodes, home, weight = (part[c] for c in ("id", "node", "home", "weight"))
+    flat = visits.take(pa.array(own))
+    seen = np.zeros((own.size, int(max(home.max(), cell)) + 1), bool)
+    row, to = np.repeat(np.arange(own.size), flat.value_lengths().to_numpy()), flat.flatten().to_numpy()
+    seen[row[to < seen.shape[1]], to[to < seen.shape[1]]] = True
+    order = np.argsort(ids, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(order.size)
+    total, label = np.zeros(ids.size, np.int64), np.arange(ids.size)
+    for i, k in _pairs(x[met], x[own], least):
+        i, j = met[i], own[k]
+        same, guest = i == j, home[i] != cell
+        # A pair from two cells may meet in both; it counts in the one of smaller number.
+        once = np.where(guest, ~((home[i] < cell) & seen[k, home[i]]), nodes[i] < nodes[j])
+        count = same | once & (ids[i] != ids[j])
+        i, j, same = i[count], j[count], same[count]
+        np.add.at(total, i, weight[j] - same)  # a node is linked with its copies, but for itself
+        np.add.at(total, j[~same], weight[i[~same]])
+        a, b = label[rank[i]], label[rank[j]]
+        if (a != b).any():
+            label = lowest_labels(a[a != b], b[a != b], ids.size)[label]
+    found = np.flatnonzero(total)
+    return found, total[found], order[label[rank[found]]]
+
+
+def _copies(rows: DataFrame, folder: str) -> DataFrame:
+    """Which rows hold equal vectors: ``id``, ``key`` of the vector, ``n`` rows with both, and their ``node``.
+
+    A node has ``weight`` rows and stands for them by its smallest id, ``first``.
+    Vectors of an id that has several different ones are nodes of their own, as
+    rows that share an id are not linked. Nodes of one row are left out, but for those.
+    """
+    places = saved(rows.groupBy("id", "key").agg(F.count("*").alias("n")), folder)
+    several = places.groupBy("id").agg(F.count("*").alias("keys")).where("keys > 1").select("id", F.lit(True).alias("mixed"))
+    places = places.join(several, "id", "left").withColumn("node", F.when(F.col("mixed"), F.xxhash64("key", "id")).otherwise(F.col("key")))
+    nodes = saved(places.groupBy("node").agg(F.min("id").alias("first"), F.sum("n").alias("weight")).where("weight > 1"), folder)
+    found = places.join(nodes, "node", "left").where("mixed or weight > 1")
+    return saved(found.select("id", "key", "n", "node", F.coalesce("first", "id").alias("first"), F.coalesce("weight", "n").alias("weight")), folder)
 
 
 def link_vectors(
@@ -104,6 +129,7 @@ def link_vectors(
     smallest id that links lead to; ``kept`` marks the one representative of each
     group. The centres are fitted to at most ``sample_rows`` vectors; all vectors
     are compared, each with the vectors of its cells in blocks of ``block_rows``.
+    Equal vectors are compared once for all rows that hold them.
 
     Vectors that are null, empty, zero, hold null or non-finite numbers, or have
     another length than most, link with nothing. So do rows without an id, which
@@ -124,41 +150,57 @@ def link_vectors(
     centres = spark.sparkContext.broadcast(spherical_kmeans(x, min(most_cells, -(-n // cell_rows))))
     reach = float(np.sqrt(2 - 2 * least)) / 2  # of two vectors on both sides of a border, one is as near as this
 
+    folder = shared_folder(spark)
+    keyed = rows.where(F.col("id").isNotNull() & (F.size("vector") == dimension)).withColumn("key", F.xxhash64("vector"))
+    copies = _copies(keyed.select("id", "key"), folder)
+    single = keyed.join(copies.drop("n"), ["id", "key"], "left").where("first is null or first = id")
+    single = single.select("id", F.coalesce("node", "key").alias("node"), F.coalesce("weight", F.lit(1)).cast("long").alias("weight"), "vector")
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.take(pa.array(np.unique(batch["node"].to_numpy(), return_index=True)[1]))
             fit, x = _unit(batch["vector"], dimension)
             home, visits = _cells(x, centres.value, reach)
             row, cell = np.nonzero(visits)
             bounds = np.concatenate([[0], np.cumsum(visits.sum(1))]).astype(np.int32)
             table = pa.ListArray.from_arrays(bounds, cell)
-            columns = [cell, batch["id"].take(pa.array(fit[row])), home[row], table.take(pa.array(row)), batch["vector"].take(pa.array(fit[row]))]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=["cell", "id", "home", "visits", "vector"])
+            given = [batch[c].take(pa.array(fit[row])) for c in ("id", "node", "weight", "vector")]
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(home[row]), table.take(pa.array(row)), *given], names=["cell", "home", "visits", "id", "node", "weight", "vector"])
 
     kind = vectors.schema[vector].dataType.simpleString()
-    dealt = rows.where("id is not null").mapInArrow(deal, f"cell long, id long, home long, visits array<long>, vector {kind}")
-    folder = shared_folder(spark)
-    dealt = saved(dealt, folder)
-    own = dealt.where("home = cell").groupBy("cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    dealt = dealt.join(F.broadcast(own), "cell").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as long)"))
-    met = dealt.withColumn("task", F.explode(F.expr("sequence(cell << 32, (cell << 32) + blocks - 1L)")))
-    met = met.select("task", "id", "block", "home", "visits", "vector").repartition("task").sortWithinPartitions("task")
+    dealt = saved(single.mapInArrow(deal, f"cell long, home long, visits array<long>, id long, node long, weight long, vector {kind}"), folder)
+    # Of each cell, every block of its own vectors meets every block of all that are compared there, in a task for each two.
+    owns, meets = F.count_if(F.col("home") == F.col("cell")) / block_rows, F.count("*") / (4 * block_rows)
+    cells = dealt.groupBy("cell").agg(F.ceil(owns).cast("long").alias("owns"), F.ceil(meets).cast("long").alias("meets"))
+    dealt = dealt.join(F.broadcast(cells.where("owns > 0")), "cell").withColumn("own", F.expr("pmod(xxhash64(node), owns)")).withColumn("met", F.expr("pmod(xxhash64(node, 1), meets)"))
+    as_met = "transform(sequence(0L, owns - 1), o -> o * meets + met)"
+    as_own = "if(home = cell, transform(sequence(0L, meets - 1), m -> own * meets + m), cast(array() as array<long>))"
+    tasks = dealt.withColumn("pair", F.explode(F.expr(f"array_union({as_met}, {as_own})")))
+    tasks = tasks.withColumn("own", F.expr("home = cell and own = pair div meets")).withColumn("met", F.expr("met = pair % meets"))
+    tasks = tasks.select(F.expr("(cell << 40) + pair").alias("task"), "own", "met", "home", "visits", "id", "node", "weight", "vector")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             batch = table.combine_chunks().to_batches()[0]
-            tasks = batch["task"].to_numpy()
-            for lo, hi in zip(starts := np.flatnonzero(np.diff(tasks, prepend=-1)), [*starts[1:], len(tasks)], strict=True):
+            numbers = batch["task"].to_numpy()
+            for lo, hi in zip(starts := np.flatnonzero(np.diff(numbers, prepend=-1)), [*starts[1:], len(numbers)], strict=True):
                 part = batch.slice(lo, hi - lo)
+                part = part.take(pa.array(np.unique(part["node"].to_numpy(), return_index=True)[1]))
                 _, x = _unit(part["vector"], dimension)
-                ids, blocks, home = (part[c].to_numpy() for c in ("id", "block", "home"))
-                cell, block = divmod(int(tasks[lo]), 1 << 32)
-                for columns in _compare(cell, block, ids, home, blocks, part["visits"], x, least):
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "n", "low"])
-
-    links = saved(met.mapInArrow(compare, "id long, n long, low long"), folder)
+                own, met = (np.flatnonzero(part[c].to_numpy(zero_copy_only=False)) for c in ("own", "met"))
+                data = {c: part[c].to_numpy() for c in ("id", "node", "home", "weight")}
+                found, total, low = _compare(int(numbers[lo]) >> 40, own, met, data, part["visits"], x, least)
+                columns = [data["node"][found], data["id"][found], data["weight"][found], total, data["id"][low]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "id", "weight", "total", "low"])
+
+    met = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "node long, id long, weight long, total long, low long")
+    links = saved(met, folder)
     groups = components(links.select(F.col("id").alias("a"), F.col("low").alias("b")), folder)
-    counts = links.groupBy("id").agg(F.sum("n").alias("n"))
-    linked = counts.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    totals = links.groupBy("node", "id", "weight").agg(F.sum("total").alias("total")).join(groups.withColumnRenamed("node", "id"), "id", "left")
+    totals = saved(totals.withColumn("component", F.coalesce("component", "id")), folder)
+    alike = copies.where("weight > 1").select("id", "n", "node").join(totals.where("weight > 1").drop("id"), "node")
+    linked = totals.where("weight = 1").select("id", "total", "component").union(alike.select("id", F.expr("n * (total + 1 - n)"), "component"))
+    linked = linked.groupBy("id").agg(F.sum("total").alias("n"), F.min("component").alias("component"))
     component = F.coalesce("component", "id")
     return rows.select("id").join(linked, "id", "left").select(
         "id", F.coalesce("n", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(False)).alias("kept")
