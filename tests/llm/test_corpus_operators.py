@@ -143,6 +143,14 @@ def test_repeated_rows_do_not_remove_each_other(spark: SparkSession) -> None:
     assert sorted((r.doc_id, r.cut.n_removed) for r in found.collect()) == [(1, 0), (1, 0), (2, 50)]
 
 
+def test_common_phrases_bring_no_different_windows_together() -> None:
+    phrase = " ".join(f"p{i}" for i in range(12))
+    texts = [" ".join([*(f"a{n}x{i}" for i in range(15)), phrase, *(f"b{n}x{i}" for i in range(15))]) for n in range(50)]
+    words = words_of(pa.array(texts), repeats.SPACED, lower=False)
+    batch = repeats._places(np.arange(50), words, np.ones(words.hash.size, bool), window=20)
+    assert not any(batch["sure"].to_pylist()) and len(set(batch["key"].to_pylist())) == batch.num_rows == 50 * 23
+
+
 def test_contamination_matches_all_windows(spark: SparkSession, docs: DataFrame, empty: DataFrame) -> None:
     texts = texts_of(docs)
     items = [(1, texts[20]), (2, texts[30][:200]), (2, texts[30][:200]), (3, "One TWO"), (4, None), (5, ""), (None, texts[21])]

@@ -5,18 +5,20 @@ a long window can only be repeated if the short ones inside it are. Of each
 window only one part, the one with the smallest hash, is looked up; equal
 windows choose equal parts. What is repeated at one length is looked up again
 at twice that length, until the full length is reached or nothing is left.
+Full windows are looked up whole: a common phrase in different surroundings
+brings no texts together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearpanel.llm.groups import whole_groups
 from yearpanel.llm.words import SPACED, Words, free_name, mixed, small_batches, utf8, windows, words_of
 
 _NO_ID = -(2**63)  # stands for a null id
@@ -84,21 +86,18 @@ def _lookups(ids: np.ndarray, words: Words, alive: np.ndarray, length: int, wind
     return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[text]), pa.array(run), pa.array(sure)], names=["key", "id", "run", "sure"])
 
 
-def _candidates(ids: np.ndarray, words: Words, alive: np.ndarray, length: int, window: int) -> pa.RecordBatch:
-    """Full windows to compare, in runs that share a part, and runs that this batch already shows to be repeats."""
+def _places(ids: np.ndarray, words: Words, alive: np.ndarray, window: int) -> pa.RecordBatch:
+    """Full windows by their hash, each only at its smallest place in this batch, and runs of those that thereby are repeats."""
     start = np.flatnonzero(alive & (words.room() >= window))
     text = words.text_of[start] if start.size else start
     full = windows(words.hash, window)[start] if start.size else np.empty(0, np.uint64)
-    at, part = start - words.first[text], _smallest_part(words.hash, length, window)[start] if start.size else start
+    at = start - words.first[text]
     later = _later(full, ids[text], at)
-    begins = _runs(start, part * 2 + later, (1 << _RUN_BITS) - 1)
+    begins = _runs(start, np.where(later, -1 - text, start), (1 << _RUN_BITS) - 1)
     head = begins[:-1]
-    repeated = later[head]
-    key = windows(words.hash, length)[part[head]] if start.size else full
-    key = np.where(repeated, mixed(key + start[head].astype(np.uint64)), key)
-    bounds = np.concatenate([[0], np.cumsum(np.where(repeated, 0, np.diff(begins)))]).astype(np.int32)
-    hashes = pa.ListArray.from_arrays(bounds, full[~later].view(np.int64))
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[text[head]]), pa.array(_pack(at[head], np.diff(begins))), hashes], names=["key", "id", "run", "hashes"])
+    key = np.where(later[head], mixed(full[head] + start[head].astype(np.uint64)), full[head])
+    run = _pack(at[head], np.diff(begins))
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[text[head]]), pa.array(run), pa.array(later[head])], names=["key", "id", "run", "sure"])
 
 
 def _later(full: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -112,22 +111,6 @@ def _later(full: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     return later
 
 
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that occur earlier, from all candidates that share a part."""
-    for table in whole_groups(batches, "key"):
-        batch = table.combine_chunks().to_batches()[0]
-        ids, hashes = batch["id"].to_numpy(), batch["hashes"]
-        own = np.diff(hashes.offsets.to_numpy())
-        row = np.repeat(np.arange(own.size), own)
-        at = (batch["run"].to_numpy() >> _RUN_BITS)[row] + np.arange(row.size) - np.repeat(np.cumsum(own) - own, own)
-        later = _later(hashes.flatten().to_numpy(), ids[row], at)
-        start, row = at[later], row[later]
-        begins = _runs(start, row, (1 << _RUN_BITS) - 1)
-        known = own == 0
-        run = np.concatenate([batch["run"].to_numpy()[known], _pack(start[begins[:-1]], np.diff(begins))])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([ids[known], ids[row[begins[:-1]]]])), pa.array(run)], names=["id", "run"])
-
-
 def _rows(docs: DataFrame, id: str, text: str, keep: list[str]) -> DataFrame:
     """The same three columns for every pass, so that Spark can use one shuffle of the texts for all of them."""
     key = F.coalesce(F.col(id).cast("long"), F.lit(_NO_ID))
@@ -138,7 +121,7 @@ def repeated_runs(rows: DataFrame, window: int, first_length: int) -> DataFrame:
     """Documents with repeats: ``id`` and ``runs``, packed runs of windows that occur earlier in the corpus."""
     lengths = [first_length << i for i in range(window) if first_length << i < window] or [max(1, window // 2)]
 
-    def level(length: int, alive: DataFrame | None, work: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    def level(alive: DataFrame | None, work: Callable[[np.ndarray, Words, np.ndarray], pa.RecordBatch]) -> DataFrame:
         everything = alive is None
         source = rows.select("id", "text") if everything else rows.join(alive, "id")
 
@@ -146,18 +129,19 @@ def repeated_runs(rows: DataFrame, window: int, first_length: int) -> DataFrame:
             for batch in small_batches(batches, "text"):
                 words, ids = words_of(batch["text"], SPACED, lower=False), batch["id"].to_numpy()
                 left = np.repeat(ids != _NO_ID, words.counts) if everything else _covered(words, batch["runs"], 1)
-                yield work(ids, words, left, length, window)
+                yield work(ids, words, left)
 
-        return source.mapInArrow(run, schema)
+        return source.mapInArrow(run, "key long, id long, run long, sure boolean")
 
     gathered = lambda df: df.groupBy("id").agg(F.collect_list("run").alias("runs"))
     alive = None
     for length in lengths:
-        found = level(length, alive, _lookups, "key long, id long, run long, sure boolean")
+        found = level(alive, partial(_lookups, length=length, window=window))
         found = found.withColumn("n", F.expr("count(*) over (partition by key)"))
         alive = gathered(found.where("sure or n > 1"))
-    full = level(lengths[-1], alive, _candidates, "key long, id long, run long, hashes array<long>")
-    return gathered(full.repartition("key").sortWithinPartitions("key").mapInArrow(_repeats, "id long, run long"))
+    # Each batch gives a window once, so that even the most common one has no more rows than there are batches.
+    full = level(alive, partial(_places, window=window))
+    return gathered(full.withColumn("place", F.expr("rank() over (partition by key order by id, run)")).where("sure or place > 1"))
 
 
 def _kept(texts: pa.Array, runs: pa.Array, window: int, one_blank: bool) -> pa.StructArray:
