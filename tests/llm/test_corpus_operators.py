@@ -6,6 +6,7 @@ All texts and rows in this file are made up for the tests.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 import random
 import re
@@ -236,6 +237,24 @@ def test_salvage_goes_on_after_damage(zipped: bool) -> None:
     assert list(archives.salvage(b"")) == []
 
 
+@pytest.mark.parametrize("together", [True, False])
+def test_salvage_takes_http_responses_and_other_digests(together: bool) -> None:
+    # Made-up responses, with the digest of the body as crawlers state it; the last one is damaged on purpose.
+    body, chunks = b"<p>page</p>", b"4\r\n<p>p\r\n7\r\nage</p>\r\n0\r\n\r\n"
+    sha1 = archives.payload_digest(body)
+    cases = [(b"", body, f"sha1:{sha1}"), (b"", body, "sha256:" + hashlib.sha256(body).hexdigest()), (b"", body, "blake3:abc"), (b"\r\nTransfer-Encoding: chunked", chunks, f"sha1:{sha1}"), (b"", b"<p>pagE</p>", f"sha1:{sha1}")]
+    records = []
+    for n, (field, sent, digest) in enumerate(cases):
+        block = b"HTTP/1.1 200 OK" + field + b"\r\n\r\n" + sent
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{n}>\r\nWARC-Payload-Digest: {digest}\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n"
+        records.append(head.encode() + block + b"\r\n\r\n")
+    data = gzip.compress(b"".join(records)) if together else b"".join(map(gzip.compress, records))
+    found = list(archives.salvage(data))
+    assert [e.get("record_id") for e in found] == ["0", "1", "2", "3", None] and found[4]["problem"] == "digest does not fit"
+    assert [e["payload"] for e in found[:4]] == [body, body, body, chunks] and found[0]["http_head"] == b"HTTP/1.1 200 OK"
+    assert sum(e["length"] for e in found) == len(data)
+
+
 def test_shards_are_even_and_gapless(spark: SparkSession, docs: DataFrame, empty: DataFrame) -> None:
     copies = docs.union(spark.createDataFrame([(1000 + i, "the same text in a third of all rows", 0, "") for i in range(3000)], DOCUMENTS))
     dealt = sharding.deal_to_shards(copies, 4, part_bytes=3000).collect()

@@ -25,10 +25,12 @@ VERSION = b"WARC/1.1"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
 _END = b"\r\n\r\n"
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*chunked")
+_CHUNK = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 _NOTHING = gzip.compress(b"", mtime=0)  # a valid member without content
 ID_PREFIX = "urn:page:"
 
-RECORD = "url string, record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
+RECORD = "url string, record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary, http_head binary"
 ENTRY = f"archive string, offset long, length long, problem string, {RECORD}"
 
 
@@ -94,6 +96,30 @@ def write_archives(pages: DataFrame, folder: str, *, id: str = "page_id", url: s
     records.select(F.col("record").cast("string")).write.options(encoding="ISO-8859-1", lineSep=_NOTHING.decode("latin-1")).text(folder)
 
 
+def _chunks_joined(body: bytes) -> bytes | None:
+    """The content of a body sent in chunks; None if it is not made of whole chunks."""
+    at, parts = 0, []
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+        if body[at - 2 : at] != b"\r\n":
+            return None
+    return None
+
+
+def _digest_fits(stated: str, payloads: list[bytes]) -> bool:
+    """Whether one of the payloads has the stated digest, in base32 or hexadecimal; digests of unknown kinds are not judged."""
+    kind, colon, value = stated.rpartition(":")
+    kind = kind.lower().replace("-", "") if colon else "sha1"
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    made = [hashlib.new(kind, p).digest() for p in payloads]
+    return any(value.upper().rstrip("=") in (base64.b32encode(d).decode().rstrip("="), d.hex().upper()) for d in made)
+
+
 def _parsed(data: bytes, at: int) -> tuple[dict | None, int, str | None]:
     """The record that begins at ``at``, where it ends, and what is wrong if it fails a check."""
     if not _VERSION_LINE.match(data, at):
@@ -115,7 +141,13 @@ def _parsed(data: bytes, at: int) -> tuple[dict | None, int, str | None]:
         return None, at, "content length does not fit"
     payload, kind = data[start:end], head.get("warc-type")
     digest = head.get("warc-payload-digest", "").removeprefix("sha1:")
-    if kind == "response" and digest and payload_digest(payload) != digest:
+    fields, bodies = None, [payload]
+    if head.get("content-type", "").lower().startswith("application/http"):
+        # The payload is what follows the HTTP headers; some writers take the digest after joining its chunks.
+        fields, _, payload = payload.partition(_END)
+        joined = _chunks_joined(payload) if _CHUNKED.search(fields) else None
+        bodies = [payload] if joined is None else [payload, joined]
+    if kind == "response" and digest and not _digest_fits(digest, bodies):
         return None, at, "digest does not fit"
     bare = lambda name: head[name].strip("<>") if name in head else None
     full = head.get("x-payload-length", "")
@@ -127,6 +159,7 @@ def _parsed(data: bytes, at: int) -> tuple[dict | None, int, str | None]:
         "payload_bytes": int(full) if kind == "revisit" and full.isdigit() else len(payload),
         "payload_digest": digest or payload_digest(payload),
         "payload": payload,
+        "http_head": fields,
     }, end + 4, None
 
 
@@ -144,31 +177,55 @@ def _member(data: bytes, at: int) -> tuple[bytes | None, int]:
     return (b"".join(content), end - len(unzip.unused_data)) if unzip.eof else (None, at)
 
 
+def _records(data: bytes) -> Iterator[dict]:
+    """The records of a text without compression, and the byte ranges between them that hold none."""
+    at, gap, problem = 0, None, None
+    while at < len(data):
+        found, end, why = _parsed(data, at)
+        if found:
+            if gap is not None:
+                yield {"offset": gap, "length": at - gap, "problem": problem}
+                gap = None
+            yield {"offset": at, "length": end - at, **found}
+            at = end
+            continue
+        if gap is None:
+            gap, problem = at, why
+        later = data.find(b"WARC/1.", at + 1)
+        at = later if later > 0 else len(data)
+    if gap is not None:
+        yield {"offset": gap, "length": len(data) - gap, "problem": problem}
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """All records of an archive that pass the checks, and the byte ranges between them that do not.
 
-    Takes plain archives and those with a gzip member for each record. Every
-    entry has ``offset`` and ``length`` in the archive; a range that was given up
-    has a ``problem`` and no record. An empty archive has no entries.
+    Takes plain archives and gzip members with one or more records each. Every
+    entry has ``offset`` and ``length`` in the archive; those from a member with
+    several entries have the offset of the member, and the first has its length,
+    the others 0. A range that was given up has a ``problem`` and no record. An
+    empty archive has no entries.
     """
     at, gap, problem = 0, None, None
     while at < len(data):
-        found, end, why = None, at, "neither a record nor a member"
+        found, end, why = [], at, "neither a record nor a member"
         if data.startswith(_MEMBER, at):
             content, end = _member(data, at)
             if content == b"" and gap is None:
                 at = end
                 continue
-            found, used, why = _parsed(content, 0) if content is not None else (None, 0, "damaged member")
-            if found and used != len(content):
-                found, why = None, "member holds more than a record"
+            found, why = list(_records(content or b"")), "damaged member"
+            if found and all("problem" in entry for entry in found):
+                found, why = [], found[0]["problem"]
         elif data.startswith(b"WARC/", at):
-            found, end, why = _parsed(data, at)
+            record, end, why = _parsed(data, at)
+            found = [record] if record else []
         if found:
             if gap is not None:
                 yield {"offset": gap, "length": at - gap, "problem": problem}
                 gap = None
-            yield {"offset": at, "length": end - at, **found}
+            for n, entry in enumerate(found):
+                yield {**entry, "offset": at, "length": 0 if n else end - at}
             at = end
             continue
         if gap is None:
