@@ -61,7 +61,7 @@ def _phrases_at(words: Words, start: np.ndarray, length: int) -> pa.Array:
 
 
 def _counts(rows: DataFrame, known: np.ndarray | None, before: np.ndarray | None) -> DataFrame:
-    """Exact counts ``n`` of phrases (lang, length, phrase, key) whose parts are in ``known`` but not all in ``before``.
+    """Exact counts ``n`` of phrases (lang, length, phrase) whose parts are in ``known`` but not all in ``before``.
 
     Without ``known`` all phrases count. Single words, and all words together as
     the phrase of length 0, count unless there is a ``before``.
@@ -96,10 +96,9 @@ def _counts(rows: DataFrame, known: np.ndarray | None, before: np.ndarray | None
                             batch["lang"].take(pa.array(text[start])),
                             pa.array(np.full(start.size, length, np.int32)),
                             _phrases_at(words, start, length),
-                            pa.array(found.view(np.int64)),
                             pa.array(count),
                         ],
-                        names=["lang", "length", "phrase", "key", "n"],
+                        names=["lang", "length", "phrase", "n"],
                     )
                 if known is not None:
                     new = whole & _known(known, keys)
@@ -108,20 +107,29 @@ def _counts(rows: DataFrame, known: np.ndarray | None, before: np.ndarray | None
                 languages = pc.value_counts(batch["lang"].take(pa.array(text)))
                 n = len(languages)
                 yield pa.RecordBatch.from_arrays(
-                    [languages.field(0), pa.array([0] * n, pa.int32()), pa.array([""] * n), pa.array([0] * n, pa.int64()), languages.field(1)],
-                    names=["lang", "length", "phrase", "key", "n"],
+                    [languages.field(0), pa.array([0] * n, pa.int32()), pa.array([""] * n), languages.field(1)], names=["lang", "length", "phrase", "n"]
                 )
 
-    counted = rows.mapInArrow(run, "lang string, length int, phrase string, key long, n long")
-    return counted.groupBy("lang", "length", "phrase", "key").agg(F.sum("n").alias("n"))
+    counted = rows.mapInArrow(run, "lang string, length int, phrase string, n long")
+    return counted.groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _bitmap(phrases: DataFrame, base: np.ndarray | None) -> np.ndarray:
     """The base with a bit set for the key of each phrase that longer ones may contain."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, language = words_of(batch["phrase"], ~(ENDS | BLANKS)), _language_keys(batch["lang"])
+            for length in range(1, LONGEST):
+                own = np.flatnonzero(words.counts == length)
+                if own.size:
+                    bit = mixed(windows(words.hash, length)[words.first[own]] + language[own]) >> np.uint64(64 - BITMAP_BITS)
+                    yield pa.RecordBatch.from_arrays([pa.array(bit.view(np.int64))], names=["bit"])
+
+    shorter = phrases.where(F.col("length").between(1, LONGEST - 1)).select("lang", "phrase")
     bits = np.zeros(1 << BITMAP_BITS - 6, np.uint64) if base is None else base.copy()
-    bit = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
-    words = phrases.where(F.col("length").between(1, LONGEST - 1)).groupBy(F.shiftright(bit, 6).alias("at"))
-    found = words.agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - BITMAP_BITS}) & 63 as int))")).alias("bits")).toArrow()
+    words = shorter.mapInArrow(run, "bit long").groupBy(F.expr("bit div 64").alias("at"))
+    found = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
     np.bitwise_or.at(bits, found["at"].to_numpy(), found["bits"].to_numpy().view(np.uint64))
     return bits
 
@@ -139,7 +147,7 @@ def frequent_phrases(docs: DataFrame, folder: str, *, text: str = "text", lang:
     while before is None or not np.array_equal(before, known):
         passes.append(saved(_counts(rows, known, before).where((F.col("n") >= at_least) | (F.col("length") == 0)), folder))
         before, known = known, _bitmap(passes[-1], known)
-    return reduce(DataFrame.union, passes).drop("key")
+    return reduce(DataFrame.union, passes)
 
 
 def _word_range(first: int | Column, length: Column) -> Column:
