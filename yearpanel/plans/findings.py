@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearpanel.operators import analytics as A
+from yearpanel.operators import dashboard
 from yearpanel.operators.model import region_slice as slice_fact
 from yearpanel.operators.model import sorted_dim
 from yearpanel.plans.star import Star
@@ -150,6 +151,13 @@ def saved_slice_fertility_by_decade(spark: SparkSession, source_dir: str) -> Dat
     ).select("slice_id", "decade", "avg_children_per_woman", "rows_used")
 
 
+def dashboard_dataset(spark: SparkSession, source_dir: str, name: str = DEFAULT_PROFILE_ENTITY) -> DataFrame:
+    """All six findings for every saved region selection, one row a number."""
+    star = Star(spark, source_dir)
+    rows = star.fact_dim(("region", "income_group", "country_name"))
+    return dashboard.dashboard_dataset(rows, star.fact(years=(1960, 2023)), star.dim, star.source.saved_slices, name)
+
+
 def decade_trend_all_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact decade means and counts of all eleven measures."""
     return A.decade_trend_all_measures(Star(spark, source_dir).fact())
