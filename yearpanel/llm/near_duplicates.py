@@ -3,8 +3,10 @@
 Every distinct set of shingles has a sketch of minwise hashes. Random trees cut
 the documents up by these: a node chooses places of the sketch, and documents
 that agree there stay together in a child. Nodes that have become small are
-compared exhaustively, large ones are cut further. Each tree may part a pair, so
-independent trees are repeated until nearly no pair is parted by all.
+compared exhaustively, large ones are cut further, unless most of their documents
+are near copies of one of them: such a node would never split and is a cluster as
+it is. Each tree may part a pair, so independent trees are repeated until nearly
+no pair is parted by all.
 
 What the trees find are clusters of candidates. Within these the whole sets are
 compared, so no link rests on a sketch.
@@ -114,22 +116,40 @@ def _compared(rows: DataFrame, least: float) -> DataFrame:
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, "a long, b long")
 
 
+def _copies(rows: DataFrame, least: float) -> DataFrame:
+    """The nodes of (node, small, pivot) most of whose sketches are like that of the pivot."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = (_matrix(batch["small"], np.uint8) == _matrix(batch["pivot"], np.uint8)).mean(1) >= least
+            node, at = np.unique(batch["node"].to_numpy(), return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.bincount(at, np.where(alike, 1, -1)).astype(np.int64))], names=["node", "more"])
+
+    return rows.mapInArrow(run, "node long, more long").groupBy("node").agg(F.sum("more").alias("more")).where("more > 0").select("node")
+
+
 def _candidates(sets: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Links (a, b) between distinct sets (id, sketch, small) that join all similar ones, and some others."""
     least = similarity - 4 * float(np.sqrt(similarity * (1 - similarity) / PLACES))
     links, nodes = [], saved(_children(sets.select("id", "sketch"), similarity, root=True), folder)
     for depth in range(1, DEEPEST + 1):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
-        small, large = sizes.where(F.col("size") <= SMALL_NODE), sizes.where(F.col("size") > SMALL_NODE)
+        first = F.min(F.struct(F.xxhash64("node", "id"), "id"))["id"]  # any document, but another one in each tree
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), first.alias("first")).where("size > 1")
+        small, large = sizes.where(F.col("size") <= SMALL_NODE), saved(sizes.where(F.col("size") > SMALL_NODE), folder)
         members = nodes.join(small.select("node"), "node").join(sets.select("id", "small"), "id").select("node", "id", "small")
         links.append(saved(_compared(members, least), folder))
-        if depth == DEEPEST:
-            links.append(saved(nodes.join(large, "node").select(F.col("id").alias("a"), F.col("first").alias("b")), folder))
-        else:
-            left = nodes.join(large.select("node"), "node").join(sets.select("id", "sketch"), "id")
+        if large.isEmpty():
+            break
+        whole = large
+        if depth < DEEPEST:
+            pivots = large.join(sets.select(F.col("id").alias("first"), F.col("small").alias("pivot")), "first").select("node", "pivot")
+            beside = nodes.join(pivots, "node").join(sets.select("id", "small"), "id").select("node", "small", "pivot")
+            copies = saved(_copies(beside, least), folder)
+            whole = large.join(copies, "node")
+        links.append(saved(nodes.join(whole, "node").select(F.col("id").alias("a"), F.col("first").alias("b")), folder))
+        if depth < DEEPEST:
+            left = nodes.join(large.select("node").join(copies, "node", "left_anti"), "node").join(sets.select("id", "sketch"), "id")
             nodes = saved(_children(left.select("node", "id", "sketch"), similarity, root=False), folder)
-            if nodes.isEmpty():
-                break
     found = links[0]
     for more in links[1:]:
         found = found.union(more)
