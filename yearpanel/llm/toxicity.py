@@ -68,19 +68,23 @@ def _among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
-    """A row of features for each text; empty texts have zeros."""
+    """A row of features for each text, whatever the others are; empty texts have zeros."""
     words = _letters(texts)
     total = lambda flags, bounds: np.diff(np.concatenate([[0], np.cumsum(flags)])[bounds])
     listed, learned = _among(words.hash, _INSULTS), _among(words.hash, lexicon)
     for k in BEGINNINGS:
         learned |= _among(words.beginnings[k], lexicon)
     either = listed | learned
-    near = np.convolve(either, np.ones(11), "same")[: either.size] > 0 if either.size > 11 else np.repeat(either.any(), either.size)
+    place, first, end = np.arange(either.size), np.repeat(words.first[:-1], words.counts), np.repeat(words.first[1:], words.counts)
+    seen = np.concatenate([[0], np.cumsum(either)])
+    near = seen[np.minimum(place + 6, end)] > seen[np.maximum(place - 5, first)]  # within five words of the same text
     n, size = np.maximum(words.counts, 1), np.maximum(np.diff(words.text_at), 1)
     data, at = words.data, words.text_at
     small = _PLAIN[LOWER[data]]
     disguised = np.zeros(data.size, bool)
     disguised[1:-1] = _SIGN[data[1:-1]] & small[:-2] & small[2:]
+    filled = np.diff(at) > 0
+    disguised[at[:-1][filled]] = disguised[at[1:][filled] - 1] = False  # what lies beyond belongs to another text
     hits = total(either, words.first)
     return np.column_stack(
         [
@@ -115,6 +119,7 @@ def _learned_lexicon(labelled: DataFrame, most: int) -> np.ndarray:
     def work(texts: pa.Array) -> pa.Array:
         words = _letters(texts)
         before = np.concatenate([np.zeros(1, np.uint64), words.hash[:-1]])[: words.hash.size]
+        before[words.first[:-1][words.counts > 0]] = 0
         parts = [words.hash, *(words.beginnings[k] for k in BEGINNINGS)]
         text = np.tile(words.text_of, len(parts))
         pairs = np.column_stack([np.concatenate(parts), np.tile(before, len(parts))]).view(np.int64)
