@@ -181,6 +181,41 @@ def test_text_after_a_page_is_unparsable(spark):
     assert [r.status for r in pages.orderBy("payload_id").collect()] == ["ok", "unparsable", "unparsable", "unparsable"]
 
 
+@pytest.mark.parametrize(
+    ("body", "status", "records"),
+    [
+        ('[{"page":1},[{"a":1}] ] ]', "unparsable", 0),
+        ('[{"page":1},[{"a":1}]] ] and more', "unparsable", 0),
+        ("[{'page':1},[{'a':1}]]", "unparsable", 0),
+        ("[1,[NaN]]", "unparsable", 0),
+        ("", "unparsable", 0),
+        (None, "unparsable", 0),
+        ("7", "bad_envelope", 0),
+        ('"[1,[2]]"', "bad_envelope", 0),
+        ("[1,[2],3]", "bad_envelope", 0),
+        (' [1, [ ]]\n', "empty", 0),
+        ("[1, null]", "empty", 0),
+        ("[1,[null]]", "ok", 1),
+        ("[1,[2,[]]]", "ok", 2),
+        ('[1,{"a":null}]', "ok", 0),
+        ('[1,"x,[]"]', "ok", 0),
+        ("[1,5]", "ok", 0),
+    ],
+)
+def test_pages_are_read_strictly(spark, body, status, records):
+    (page,) = P.parsed_pages(spark.createDataFrame([(body,)], "body string")).collect()
+    assert (page.status, page.records) == (status, records)
+
+
+def test_numbers_sent_as_text(spark, scratch_dir):
+    rows = [rec("AB000001", "Ab", 2000, "1.5"), rec("AB000001", "Ab", 2001, "unknown"), rec("AB000001", "Ab", 2002, 12345678.25), rec("AB000001", "Ab", 2003, None)]
+    payloads = spark.createDataFrame([(1, "indicator", "A.TFR", 1, T0, page(rows)), (2, "indicator", "A.TFR", 1, T0, '[1,{"date":"1999"}]')], LANDED_PAYLOADS)
+    wide = ingest.ingest_indicator_pages(spark, payloads, spark.createDataFrame(CATALOG, INDICATOR_CATALOG), scratch_dir)
+    assert {r.year: r.fertility_rate for r in wide.collect()} == {2000: 1.5, 2001: None, 2002: 12345678.25, 2003: None}
+    (unread,) = spark.read.parquet(f"{scratch_dir}/unread_values").collect()
+    assert (unread.payload_id, unread.year, unread.sent) == (1, 2001, "unknown")
+
+
 def test_metadata_changes(spark):
     old = spark.createDataFrame(
         [("AB000001", "Ab", "North ", "High income", None, False), ("AB000002", "Cd", "South", "Low income", None, False)],

@@ -33,11 +33,13 @@ def ingest_indicator_pages(
 ) -> DataFrame:
     """Flatten indicator pages to the wide raw panel; quarantine bad pages.
 
-    Writes ``<output_dir>/quarantine`` and ``<output_dir>/indicators_raw``.
+    Writes ``<output_dir>/quarantine``, ``<output_dir>/unread_values`` (records
+    whose value is no number) and ``<output_dir>/indicators_raw``.
     Fails when one key gets two different values for one indicator.
     """
     pages = P.parsed_pages(payloads.where(F.col("endpoint") == "indicator"))
     P.quarantine(pages).write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
+    P.unread_values(pages, catalog).write.mode("errorifexists").parquet(f"{output_dir}/unread_values")
     wide = P.widen_records(P.indicator_records(pages, catalog))
     wide.write.mode("errorifexists").parquet(f"{output_dir}/indicators_raw")
     return spark.read.parquet(f"{output_dir}/indicators_raw")

@@ -138,7 +138,7 @@ SAVED_SLICES = T.StructType(
 # ``[metadata, records]`` envelope).  Only the fields the panel uses.
 INDICATOR_RECORD = (
     "array<struct<countryiso3code:string, country:struct<id:string, value:string>,"
-    " date:string, value:double>>"
+    " date:string, value:string>>"  # numbers may be sent as text
 )
 COUNTRY_RECORD = (
     "array<struct<id:string, name:string, region:struct<value:string>,"

@@ -1,13 +1,10 @@
 """Landed API pages: validation and flattening into panel tables.
 
-A page body is a JSON array ``[metadata, records]``.  Validation uses
-Spark's streaming JSON functions: ``json_array_length`` checks the envelope
-without building it, ``get_json_object`` cuts out the record list, and
-``from_json`` parses only that list into typed structs.  A full parse
-(``try_parse_json``) runs only for pages that already failed the envelope
-check, to tell broken JSON from a wrong shape.  Bodies are large (up to
-~100 KB), so they never travel through a shuffle: repeats are detected on
-a SHA-256 digest of the body.
+A page body is a JSON array ``[metadata, records]``. Every body is parsed in full
+and strictly, once, before anything is read from it; ``get_json_object`` then cuts
+out the record list and ``from_json`` turns only that list into typed structs.
+Bodies are large (up to ~100 KB), so they never travel through a shuffle: repeats
+are detected on a SHA-256 digest of the body.
 """
 
 from __future__ import annotations
@@ -41,33 +38,35 @@ def default_catalog(spark: SparkSession, mapping: dict[str, str] | None = None)
 
 
 def record_list(body: str | Column = "body") -> Column:
-    """JSON text of the second envelope element (null if absent or null)."""
-    return F.get_json_object(body if isinstance(body, Column) else F.col(body), "$[1]")
+    """JSON text of the record array; null if the second element is no array or an empty one."""
+    return F.get_json_object(body if isinstance(body, Column) else F.col(body), "$[1][*]")
+
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parsed_pages(payloads: DataFrame) -> DataFrame:
     """Pages with their envelope status, record count and body digest.
 
     ``status`` is unparsable, bad_envelope, empty or ok (repeats are found
-    separately); ``records`` counts the records of an ok page.
+    separately); ``records`` counts the records of an ok page. A second element
+    that is neither null nor an array makes an ok page without records.
     """
-    # Inside brackets of our own a body is one element, unless text follows its closing bracket.
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    envelope = F.when(alone, F.json_array_length("body"))
-    n_records = F.coalesce(F.json_array_length(record_list()), F.lit(0))
+    # In an array of our own that ends in the body's digest, nothing but one whole JSON value can stand before it.
+    framed = F.concat(F.lit("["), F.col("body"), F.lit(',"'), F.col("digest"), F.lit('"]'))
+    parts = F.from_json(framed, "array<string>", _STRICT)
+    pages = payloads.withColumn("digest", F.sha2(F.col("body"), 256)).withColumn("parts", parts)
+    whole = (F.size("parts") == 2) & (F.get("parts", F.lit(1)) == F.col("digest"))
+    text = F.get("parts", F.lit(0))  # the body without white space between its parts
     status = (
-        F.when(envelope == 2, F.when(n_records == 0, F.lit(EMPTY)).otherwise(F.lit(OK)))
-        .when(envelope.isNotNull(), F.lit(BAD_ENVELOPE))
-        .when(~F.coalesce(alone, F.lit(False)) | F.try_parse_json("body").isNull(), F.lit(UNPARSABLE))
-        .otherwise(F.lit(BAD_ENVELOPE))
+        F.when(~F.coalesce(whole, F.lit(False)), F.lit(UNPARSABLE))
+        .when(F.coalesce(F.json_array_length("body"), F.lit(0)) != 2, F.lit(BAD_ENVELOPE))
+        .when(text.endswith(",null]") | text.endswith(",[]]"), F.lit(EMPTY))
+        .otherwise(F.lit(OK))
     )
-    return (
-        payloads.withColumn("status", status)
-        .withColumn(
-            "records",
-            F.when(F.col("status") == OK, n_records).otherwise(F.lit(0)).cast("int"),
-        )
-        .withColumn("digest", F.sha2(F.col("body"), 256))
+    n_records = F.when(F.col("status") == OK, F.json_array_length(record_list()))
+    return pages.withColumn("status", status).drop("parts").withColumn("records", F.coalesce(n_records, F.lit(0)).cast("int")).select(
+        *payloads.columns, "status", "records", "digest"
     )
 
 
@@ -104,18 +103,11 @@ def quarantine(pages: DataFrame) -> DataFrame:
     )
 
 
-def indicator_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per record of the usable indicator pages of mapped codes.
-
-    Rows: payload_id, column_name, country_code (empty text as null),
-    country_name, year, value.  The indicator comes from the page's
-    ``indicator_code``, not from the records.  The catalog is a small fixed
-    lookup and is broadcast by the planner.
-    """
+def _typed_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Records of the usable indicator pages of mapped codes, with the ``sent`` value as text."""
     mapping = catalog.where(F.col("column_name").isNotNull()).select("indicator_code", "column_name")
     valid = pages.where((F.col("endpoint") == "indicator") & (F.col("status") == OK))
-    mapped = valid.join(mapping, "indicator_code")
-    recs = mapped.select(
+    recs = valid.join(mapping, "indicator_code").select(
         "payload_id",
         "column_name",
         F.inline(F.from_json(record_list(), INDICATOR_RECORD)),
@@ -127,10 +119,28 @@ def indicator_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(code != "", code).alias("country_code"),
         F.col("country.value").alias("country_name"),
         F.col("date").cast("int").alias("year"),
-        F.col("value").cast("double").alias("value"),
+        F.col("value").try_cast("double").alias("value"),
+        F.col("value").alias("sent"),
     )
 
 
+def indicator_records(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per record of the usable indicator pages of mapped codes.
+
+    Rows: payload_id, column_name, country_code (empty text as null),
+    country_name, year, value.  The indicator comes from the page's
+    ``indicator_code``, not from the records.  Numbers may be sent as text; a
+    value that is no number is null here and listed by :func:`unread_values`.
+    The catalog is a small fixed lookup and is broadcast by the planner.
+    """
+    return _typed_records(pages, catalog).drop("sent")
+
+
+def unread_values(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Records whose value was ``sent`` but is no number."""
+    return _typed_records(pages, catalog).where("sent is not null and value is null").drop("value")
+
+
 def widen_records(records: DataFrame, measures: tuple[str, ...] = MEASURES) -> DataFrame:
     """Long records to the wide raw panel: one row per (code, name, year).
 
