@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearpanel.operators import matching
 from yearpanel.operators import quality as Qc
 from yearpanel.operators import series as S
 from yearpanel.plans.star import Star
@@ -18,6 +19,12 @@ def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return Qc.orphan_rows(star.source.indicators_raw, star.dim)
 
 
+def orphan_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The entity that each unknown code most likely stands for."""
+    star = Star(spark, source_dir)
+    return matching.orphan_matches(star.source.indicators_raw, star.source.countries_raw, star.dim)
+
+
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surplus raw indicator rows per (code, name, year)."""
     star = Star(spark, source_dir)
