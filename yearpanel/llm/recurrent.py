@@ -3,8 +3,8 @@
 Words are counted over all training documents. The most frequent ones are sent
 to every task; counts of the others are joined to the texts that use them. The
 network starts from the word frequencies, is fitted to a first sample in one
-task, then in parallel on a fixed share of all training documents; the results
-of these tasks are averaged.
+task, then in parallel on all training documents; the results of these tasks are
+averaged.
 """
 
 from __future__ import annotations
@@ -106,14 +106,13 @@ def _trained(texts: DataFrame, frequent: Broadcast, weights: Broadcast, passes:
 
 
 def fit_language_model(
-    docs: DataFrame, *, text: str = "text", frequent_words: int = 500_000, first_documents: int = 2000, share: int = 10
+    docs: DataFrame, *, text: str = "text", frequent_words: int = 500_000, first_documents: int = 2000
 ) -> LanguageModel:
     """Count the words of all docs and train the network.
 
     At most ``frequent_words`` counts are sent to tasks. The network sees
-    ``first_documents`` documents in one task, three times, then one in ``share``
-    of all documents in parallel. Null texts are empty ones. Repeated rows count
-    each time.
+    ``first_documents`` documents in one task, three times, then all documents in
+    parallel. Null texts are empty ones. Repeated rows count each time.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
@@ -136,7 +135,7 @@ def fit_language_model(
     weights = spark.sparkContext.broadcast(gru.new_weights(own, rare))
     place = F.xxhash64("text")
     sample = texts.withColumn("place", place).orderBy("place").limit(first_documents).select("text").repartition(1)
-    for part, passes, rate in ((sample, 3, 0.05), (texts.where(F.pmod(place, F.lit(share)) == 0), 1, 0.01)):
+    for part, passes, rate in ((sample, 3, 0.05), (texts, 1, 0.01)):
         if (better := _trained(part, frequent, weights, passes, rate)) is not None:
             weights = spark.sparkContext.broadcast(better)
     return LanguageModel(counts, n_documents, sums.n + n_documents, sums.distinct + (n_documents > 0), frequent, weights, rare)
