@@ -1,13 +1,16 @@
 """Find the licence of every file from its text or from the folders above it.
 
-Lines that speak of a licence are compared with known notices by the cosine of
-their TF-IDF vectors. A file without a notice of its own takes the licence of
+Licence files are compared as a whole with full licence texts, and the lines and
+paragraphs of all files with the notices that usually head a file, by the cosine
+of their TF-IDF vectors. A file without a notice of its own takes the licence of
 the nearest folder above it that has a licence file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from importlib.resources import files as resources
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearpanel.llm.storage import saved, shared_folder
@@ -32,51 +35,115 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ),
+    (
+        "GPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+        "Software is furnished to do so, subject to the following conditions:",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
-#: A line without any of these word stems is no licence notice.
-STEMS = ("licen[cs]", "public domain", "released under", "copyright")
-
 #: Names of files that hold the licence of their folder.
 LICENSE_FILES = r"(?i)(^|/)(un)?licen[cs]e[^/]*$|(^|/)copying[^/]*$"
 
 _FOLDER = r"(^|/)[^/]*$"
 
 
-def _terms(line: Column) -> Column:
-    """Lower-case words and numbers of a line."""
-    return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda t: t != "")
-
-
-def _closest_notice(lines: DataFrame, notices: DataFrame, least: float) -> DataFrame:
-    """Distinct ``line`` with its closest notice: ``license`` and ``cosine``."""
-    texts = lines.groupBy("line").agg(F.count("*").alias("uses")).withColumn("license", F.lit(None).cast("string"))
-    known = notices.select(F.col("text").alias("line"), F.lit(1).cast("long").alias("uses"), "license")
-    counts = texts.union(known).select("*", F.explode(_terms(F.col("line"))).alias("term")).groupBy("line", "uses", "license", "term").agg(F.count("*").alias("tf"))
-    # In how many lines a term occurs, repeated ones counted; the more, the less it tells.
-    total = texts.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("total"))
-    frequency = counts.groupBy("term").agg(F.sum("uses").alias("df")).join(F.broadcast(total))
-    weight = F.col("tf") * (1 + F.log((F.col("total") + 100) / F.least(F.col("df"), F.col("total") + 99)))
-    weights = counts.join(frequency, "term").select("line", "license", "term", weight.alias("w"))
-    known, own = weights.where("license is not null"), weights.where("license is null")
-    norm = lambda df: df.groupBy("line", "license").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    dot = own.alias("a").join(known.alias("b"), "term").groupBy(F.col("a.line").alias("line"), F.col("b.line").alias("notice"), F.col("b.license").alias("license"))
-    dot = dot.agg(F.sum(F.col("a.w") * F.col("b.w")).alias("dot"))
-    dot = dot.join(norm(own).select("line", F.col("norm").alias("n")), "line").join(norm(known).select(F.col("line").alias("notice"), "license", F.col("norm").alias("m")), ["notice", "license"])
-    cosine = dot.select("line", "license", F.round(F.col("dot") / F.col("n") / F.col("m"), 6).alias("cosine")).where(F.col("cosine") >= least)
-    best = cosine.groupBy("line").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"))
-    return best.select("line", F.col("best.license").alias("license"), (-F.col("best.c")).alias("cosine"))
-
-
-def scan_licenses(files: DataFrame, notices: DataFrame | None = None, *, keep: list[str], path: str = "path", text: str = "text", least: float = 0.6) -> DataFrame:
+def license_templates(spark: SparkSession) -> DataFrame:
+    """The notices (``whole`` is false) and the full licence texts that come with the library."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8"), True) for f in resources("yearpanel.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    return spark.createDataFrame([(*n, False) for n in NOTICES] + sorted(texts), "license string, text string, whole boolean")
+
+
+def _terms(text: Column) -> Column:
+    """Lower-case words and numbers of a text."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
+
+
+def _term_counts(texts: DataFrame, *key: str) -> DataFrame:
+    counts = texts.select(*key, F.explode(_terms(F.col("text"))).alias("term")).groupBy(*key, "term").agg(F.count("*").alias("n"))
+    return counts.select(*key, "term", (1 + F.log("n")).alias("tf"))
+
+
+def _weighed(templates: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Unit vectors of the templates, the number of templates with each term, and of all."""
+    known = templates.where("text is not null").distinct()
+    known = known.select("license", "whole", "text", F.xxhash64("license", "whole", "text").alias("template"))
+    counts, total = _term_counts(known, "template", "license", "whole"), known.count()
+    spread = counts.groupBy("term").agg(F.count("*").alias("df"))
+    weights = counts.join(spread, "term").withColumn("w", F.col("tf") * _rarity(F.col("df"), total))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("template")))
+    return weights.select("template", "license", "whole", "term", (F.col("w") / norm).alias("part")), spread, total
+
+
+def _rarity(templates_with_term: Column, total: int) -> Column:
+    return F.log(1 + total / F.greatest(templates_with_term, F.lit(1)))
+
+
+def _telling_terms(vectors: DataFrame, least: float) -> list[str]:
+    """Terms of which any text must hold one to come as close as ``least`` to a notice.
+
+    The lightest terms of a notice are left out as long as their part of its vector
+    is shorter than ``least``: a text that shares only these has a smaller cosine.
+    """
+    lighter = Window.partitionBy("template").orderBy("part", "term").rowsBetween(Window.unboundedPreceding, 0)
+    reach = vectors.where("not whole").withColumn("reach", F.sum(F.col("part") * F.col("part")).over(lighter))
+    return sorted(r.term for r in reach.where(F.col("reach") >= least * least - 1e-6).select("term").distinct().collect())
+
+
+def _closest(texts: DataFrame, vectors: DataFrame, spread: DataFrame, total: int, least: float) -> DataFrame:
+    """``id`` of each text that is close to a template of its kind, with ``license`` and ``cosine``."""
+    counts = _term_counts(texts, "id", "whole").join(F.broadcast(spread), "term", "left")
+    own = counts.select("id", "whole", "term", (F.col("tf") * _rarity(F.coalesce("df", F.lit(0)), total)).alias("w"))
+    norm = own.groupBy("id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    dot = own.join(F.broadcast(vectors), ["whole", "term"]).groupBy("id", "template", "license").agg(F.sum(F.col("w") * F.col("part")).alias("dot"))
+    near = dot.join(norm, "id").select("id", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("cosine")).where(F.col("cosine") >= least)
+    best = near.groupBy("id").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"))
+    return best.select("id", F.col("best.license").alias("license"), (-F.col("best.c")).alias("cosine"))
+
+
+def _passages(text: Column) -> Column:
+    """All lines and paragraphs of a text. A paragraph ends at an empty line and where comments begin or end."""
+    mark = r"[ \t]*(?:#|//|/\*|\*|;|--)"
+    text = F.regexp_replace(text, r"\r\n?", "\n")
+    parted = F.regexp_replace(text, rf"(?m)^({mark}.*)\n(?!{mark})", "$1\n\n")
+    parted = F.regexp_replace(parted, rf"(?m)^(?!{mark})(.+)\n(?={mark})", "$1\n\n")
+    return F.array_union(F.split(text, "\n"), F.split(parted, r"\n[^\p{L}\p{N}\n]*\n"))
+
+
+def scan_licenses(files: DataFrame, templates: DataFrame | None = None, *, keep: list[str], path: str = "path", text: str = "text", least: float = 0.6) -> DataFrame:
     """Columns ``keep`` of files with ``license``, ``cosine`` and ``license_from``.
 
-    ``notices`` has columns license and text, by default :data:`NOTICES`. A line's
-    licence is that of the closest notice with a cosine of at least ``least``; a
-    file's is that of its closest line (then the first by name). A file without one
-    takes the licence from the nearest folder that has a licence file with a
-    notice; ``license_from`` is that file's path, or the file's own.
+    ``templates`` has columns license, text and whole, by default those of
+    :func:`license_templates`. Files named like licence files are compared as a
+    whole with templates that are ``whole``; every line and paragraph of every file
+    with the others. Terms count the more, the fewer templates have them, so a
+    file's result doesn't depend on the other files. Its own licence is that of the
+    closest template with a cosine of at least ``least`` (ties: the first by name).
+    A file without one takes the licence from the nearest folder that has a licence
+    file with one; ``license_from`` is that file's path, or the file's own.
 
     Null and empty texts have no notice but may take one from a folder. Files
     without a path have no licence. Rows that share a path count as one file. Where
@@ -84,13 +151,20 @@ def scan_licenses(files: DataFrame, notices: DataFrame | None = None, *, keep: l
     names but these.
     """
     spark = files.sparkSession
-    notices = notices if notices is not None else spark.createDataFrame(list(NOTICES), "license string, text string")
-    spoken = "(?i)" + "|".join(STEMS)
+    folder = shared_folder(spark)
+    vectors, spread, total = _weighed(templates if templates is not None else license_templates(spark))
+    vectors, spread = saved(vectors, folder), saved(spread, folder)
+    telling = F.array(*map(F.lit, _telling_terms(vectors, least))).cast("array<string>")
+    tells = lambda text: F.arrays_overlap(_terms(text), telling)
     rows = files.select(F.struct(F.lit(0), *keep).alias("row"), F.col(path).alias("path"), F.col(text).alias("text"))
-    lines = rows.where(F.col("path").isNotNull() & F.col("text").rlike(spoken)).select("path", F.explode(F.split("text", r"[\r\n]+")).alias("line"))
-    lines = saved(lines.where(F.col("line").rlike(spoken)).select("path", F.trim("line").alias("line")), shared_folder(spark))
-    found = lines.join(_closest_notice(lines, notices, least), "line").groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"))
-    own = saved(found.select("path", F.col("best.license").alias("license"), (-F.col("best.c")).alias("cosine")), shared_folder(spark))
+    texts = rows.where("path is not null and text is not null").select("path", "text")
+    passages = texts.where(tells(F.col("text"))).select("path", F.explode(_passages(F.col("text"))).alias("text"), F.lit(False).alias("whole"))
+    wholes = texts.where(F.col("path").rlike(LICENSE_FILES)).select("path", "text", F.lit(True).alias("whole"))
+    judged = passages.where(tells(F.col("text"))).union(wholes).select("path", "text", "whole", F.sha2(F.concat(F.col("whole").cast("string"), "text"), 256).alias("id"))
+    judged = saved(judged, folder)
+    found = judged.select("path", "id").join(_closest(judged.dropDuplicates(["id"]), vectors, spread, total, least), "id")
+    found = found.groupBy("path").agg(F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("best"))
+    own = saved(found.select("path", F.col("best.license").alias("license"), (-F.col("best.c")).alias("cosine")), folder)
 
     # Folders inherit first, then their files: there are far fewer folders.
     of_folder = own.where(F.col("path").rlike(LICENSE_FILES)).groupBy(F.regexp_replace("path", _FOLDER, "").alias("above"))
