@@ -65,6 +65,9 @@ NOTICES = (
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
+#: The most frequent English words, in that order. They only decide which texts are looked at twice.
+COMMON = "the of and to a in is it that was for on with as by at this be or from not you".split()
+
 #: Names of files that hold the licence of their folder.
 LICENSE_FILES = r"(?i)(^|/)(un)?licen[cs]e[^/]*$|(^|/)copying[^/]*$"
 
@@ -105,11 +108,12 @@ def _rarity(templates_with_term: Column, total: int) -> Column:
 def _telling_terms(vectors: DataFrame, least: float) -> list[str]:
     """Terms of which any text must hold one to come as close as ``least`` to a notice.
 
-    The lightest terms of a notice are left out as long as their part of its vector
-    is shorter than ``least``: a text that shares only these has a smaller cosine.
+    Terms of a notice are left out, those common in prose first, as long as their
+    part of its vector is shorter than ``least``: a text that shares only these has
+    a smaller cosine. Any order of terms is right; this one finds fewer texts to compare.
     """
-    lighter = Window.partitionBy("template").orderBy("part", "term").rowsBetween(Window.unboundedPreceding, 0)
-    reach = vectors.where("not whole").withColumn("reach", F.sum(F.col("part") * F.col("part")).over(lighter))
+    commoner = Window.partitionBy("template").orderBy(F.coalesce(F.nullif(F.array_position(F.lit(COMMON), F.col("term")), F.lit(0)), F.lit(99)), "part", "term").rowsBetween(Window.unboundedPreceding, 0)
+    reach = vectors.where("not whole").withColumn("reach", F.sum(F.col("part") * F.col("part")).over(commoner))
     return sorted(r.term for r in reach.where(F.col("reach") >= least * least - 1e-6).select("term").distinct().collect())
 
 
