@@ -13,7 +13,7 @@ from tests.compare import diff, same_multiset
 from yearpanel.operators import feed as Fd
 from yearpanel.plans import feed_reports, streams
 from yearpanel.schemas import MEASURES
-from yearpanel.sources.panel_store import PanelStore, upsert_feed
+from yearpanel.sources.panel_store import store_batches, upsert_feed
 from yearpanel.sources.tables import PanelSource
 from yearpanel.streaming import feed_stream as FS
 
@@ -82,13 +82,14 @@ def test_upsert_resumes_and_is_idempotent(spark, odd, scratch_dir):
     root = f"{scratch_dir}/store"
     # First run sees only the first batch, as if the job stopped there.
     upsert_feed(spark, feed.where(F.col("batch_id") == ids[0]), catalog, root, batches_per_commit=1)
-    assert PanelStore(spark, root).head()[1] == ids[0]
+    assert [r[0] for r in spark.read.parquet(root).select("batch_id").distinct().collect()] == [ids[0]]
+    # A write that was cut off leaves its files in a staging folder, which nobody reads.
+    feed.limit(5).write.parquet(f"{root}/.spark-staging-cut-off/batch_id={ids[1]}")
     resumed = upsert_feed(spark, feed, catalog, root, batches_per_commit=1)
     one_pass = feed_reports.current_feed_panel(spark, odd)
     assert same_multiset(resumed.collect(), one_pass.collect())
     # Merging every batch again (a replay) changes nothing.
-    store = PanelStore(spark, root)
-    store.merge(feed, catalog, ids)
+    store_batches(feed, catalog, root)
     again = upsert_feed(spark, feed, catalog, root)
     assert same_multiset(again.collect(), one_pass.collect())
 
@@ -158,6 +159,9 @@ def test_incremental_ingest_restart(spark, sf001, scratch_dir):
     pages.where(F.unix_micros("landed_at") <= cut).coalesce(1).write.mode("append").parquet(land)
     streams.incremental_payload_ingest(spark, sf001, work, source_path=land)
     pages.where(F.unix_micros("landed_at") > cut).coalesce(1).write.mode("append").parquet(land)
+    # Files of a batch that was never completed are not in the sink's log, so they must not count.
+    half_written = spark.read.parquet(f"{work}/series").limit(7).toPandas()
+    half_written.to_parquet(f"{work}/series/part-cut-off.parquet")
     resumed = streams.incremental_payload_ingest(spark, sf001, work, source_path=land)
     one_pass = streams.incremental_payload_ingest(spark, sf001, f"{scratch_dir}/work2", source_path=land)
     assert same_multiset(resumed.collect(), one_pass.collect())

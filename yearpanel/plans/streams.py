@@ -64,7 +64,7 @@ def incremental_payload_ingest(
     src = PanelSource(spark, source_dir)
     work = work_dir or new_work_dir(spark, "payload_ingest")
     stream = FS.read_payload_stream(spark, source_path or src.path("landed_payloads"), max_files_per_trigger)
-    FS.run([FS.start_payload_ingest(stream, src.indicator_catalog, work)])
+    FS.run(FS.start_payload_ingest(stream, src.indicator_catalog, work))
     series = FS.ingested_series(spark, work)
     if series is None:
         return FS.series_empty(spark)

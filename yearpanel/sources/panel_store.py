@@ -1,22 +1,17 @@
 """A stored wide panel that feed deliveries are merged into, batch by batch.
 
-Each panel row is one key ``(country_code, country_name, year)`` and holds,
-for every measure, the winning delivery as ``struct(published_at,
-received_at, value)``.  Merging deliveries is a ``max`` per measure, which
-is associative, commutative and idempotent: batches may be merged in any
-grouping or order, and a batch merged twice changes nothing.
-
-Storage is copy-on-write.  A merge writes a new version folder; a one-row
-commit record (version folder, last merged batch id) is appended to
-``_commits`` only after the version is complete.  A restart reads the
-newest commit and resumes after its batch, so an interrupted merge leaves
-an unreferenced folder and is simply redone.  Old versions are kept; the
-library never deletes storage it did not create in the same run.
+Each stored row is one key ``(country_code, country_name, year)`` of one batch
+and holds, for every measure, the winning delivery as ``struct(published_at,
+received_at, value)``.  The panel is the ``max`` of each measure over all
+batches, which doesn't depend on their order.
+
+The table is plain Parquet, partitioned by ``batch_id`` and written with Spark's
+dynamic partition overwrite: a merge writes only its own batches, a batch merged
+twice replaces itself, and an interrupted merge leaves no rows behind.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
@@ -37,14 +32,14 @@ VINTAGE = T.StructType(
     ]
 )
 
-COMMIT = T.StructType(
+STORED = T.StructType(
     [
-        T.StructField("version", T.StringType()),
-        T.StructField("last_batch_id", T.LongType()),
-        T.StructField("batches", T.LongType()),
-        T.StructField("batch_ids", T.ArrayType(T.LongType())),
-        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("country_name", T.StringType()),
+        T.StructField("year", T.IntegerType()),
     ]
+    + [T.StructField(m, VINTAGE) for m in MEASURES]
+    + [T.StructField("batch_id", T.LongType())]
 )
 
 
@@ -58,76 +53,30 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def delivery_panel(feed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Wide winners of a set of feed rows: one vintage struct per measure."""
+def delivery_panel(feed: DataFrame, catalog: DataFrame, *within: str) -> DataFrame:
+    """Wide winners of a set of feed rows, or of each group ``within`` it: one vintage struct per measure."""
     rows = with_year(mapped_feed(feed, catalog))
-    return rows.groupBy(*PANEL_KEY).agg(
+    return rows.groupBy(*PANEL_KEY, *within).agg(
         *[F.max(F.when(F.col("column_name") == m, vintage())).alias(m) for m in MEASURES]
     )
 
 
-def merge_panels(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge two stored panels: the later vintage of each measure wins."""
-    both = old.unionByName(new)
-    return both.groupBy(*PANEL_KEY).agg(*[F.max(m).alias(m) for m in MEASURES])
-
-
 def panel_values(panel: DataFrame) -> DataFrame:
     """The wide panel of winning values (null: never delivered or withdrawn)."""
     return panel.select(*PANEL_KEY, *[F.col(f"{m}.value").alias(m) for m in MEASURES])
 
 
-class PanelStore:
-    """Versioned wide panel below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+def store_batches(feed: DataFrame, catalog: DataFrame, root: str) -> None:
+    """Write the winners of each batch of ``feed`` to its own partition, replacing what it had."""
+    winners = delivery_panel(feed, catalog, "batch_id").hint("rebalance", "batch_id")
+    winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(root)
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
 
-    def _commits(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self.commits_path, COMMIT)
-
-    def head(self) -> tuple[str, int] | None:
-        """(version folder, last merged batch id) of the newest commit."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        top = commits.orderBy(F.desc("committed_at")).limit(1).collect()
-        if not top:
-            return None
-        return top[0]["version"], top[0]["last_batch_id"]
-
-    def merged_batches(self) -> DataFrame | None:
-        """Ids of all batches merged so far, in whatever order they came."""
-        commits = self._commits()
-        return None if commits is None else commits.select(F.explode("batch_ids").alias("batch_id")).distinct()
-
-    def current(self) -> DataFrame | None:
-        head = self.head()
-        if head is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/{head[0]}")
-
-    def _commit(self, version: str, batch_ids: list[int]) -> None:
-        row = [(version, max(batch_ids), len(batch_ids), batch_ids)]
-        record = self.spark.createDataFrame(row, "version string, last_batch_id long, batches long, batch_ids array<long>")
-        record.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(
-            self.commits_path
-        )
-
-    def merge(self, deliveries: DataFrame, catalog: DataFrame, batch_ids: list[int]) -> str:
-        """Merge one group of delivery batches and commit a new version."""
-        new = delivery_panel(deliveries, catalog)
-        old = self.current()
-        merged = new if old is None else merge_panels(old, new)
-        version = f"version={uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(f"{self.root}/{version}")
-        self._commit(version, batch_ids)
-        return version
+def stored_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The wide panel of winning vintages over all stored batches."""
+    stored = read_if_exists(spark, root, STORED)
+    stored = spark.createDataFrame([], STORED) if stored is None else stored
+    return stored.groupBy(*PANEL_KEY).agg(*[F.max(m).alias(m) for m in MEASURES])
 
 
 def _chunks(items: list[int], size: int) -> Iterator[list[int]]:
@@ -142,28 +91,16 @@ def upsert_feed(
     root: str,
     batches_per_commit: int = 64,
 ) -> DataFrame:
-    """Merge every feed batch that is not in the store yet, however late it comes.
+    """Merge every feed batch that is not in the table yet, however late it comes.
 
-    Batches are taken in ``batch_id`` order, ``batches_per_commit`` per
-    merge; each merge is one aggregation, not a per-batch loop of jobs.
-    Returns the wide panel of winning values.
+    Batches are taken in ``batch_id`` order, ``batches_per_commit`` per write, so
+    that a restart repeats no more than these.  Returns the wide panel of winning
+    values.
     """
-    store = PanelStore(spark, root)
-    merged = store.merged_batches()
-    pending = feed if merged is None else feed.join(merged, "batch_id", "left_anti")
+    stored = read_if_exists(spark, root, STORED)
+    pending = feed if stored is None else feed.join(stored.select("batch_id").distinct(), "batch_id", "left_anti")
     # Batch ids are delivery metadata (hundreds per year), not data rows.
     ids = [r[0] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
     for group in _chunks(ids, max(1, batches_per_commit)):
-        store.merge(feed.where(F.col("batch_id").isin(group)), catalog, group)
-    current = store.current()
-    if current is None:
-        schema = T.StructType(
-            [
-                T.StructField("country_code", T.StringType()),
-                T.StructField("country_name", T.StringType()),
-                T.StructField("year", T.IntegerType()),
-            ]
-            + [T.StructField(m, VINTAGE) for m in MEASURES]
-        )
-        current = spark.createDataFrame([], schema)
-    return panel_values(current)
+        store_batches(feed.where(F.col("batch_id").isin(group)), catalog, root)
+    return panel_values(stored_panel(spark, root))

@@ -4,8 +4,8 @@ Every stream keeps its progress in a checkpoint folder below ``work_dir``
 (on shared storage), so a restarted job resumes exactly where the last one
 stopped.  Sinks are either Spark's exactly-once file sink or a
 ``foreachBatch`` writer whose output is idempotent: each micro-batch
-attempt writes its own folder, and readers take one attempt per batch (or
-combine with ``max``, which ignores replays).
+attempt writes its own folder, and readers combine them with ``max``, which
+ignores replays.
 
 ``run`` processes everything available and stops (``availableNow``); a
 long-running service would use a processing-time trigger instead.
@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -165,119 +165,45 @@ def arrival_counts(spark: SparkSession, work_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _page_batch_writer(out: str, catalog: DataFrame) -> Callable[[DataFrame, int], None]:
-    """Process one micro-batch of landed pages into records, seen keys, quarantine.
-
-    All three outputs of an attempt go to one folder in one write, so an
-    attempt is either complete or invisible.
-    """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pages = P.parsed_pages(batch.where(F.col("endpoint") == "indicator"))
-        w = Window.partitionBy("indicator_code", "digest").orderBy("landed_at", "payload_id")
-        firsts = pages.withColumn("_first", F.row_number().over(w) == 1).where("_first").drop("_first")
-        earlier = _read_dir(spark, out)
-        if earlier is not None:
-            seen = earlier.where((F.col("kind") == "seen") & (F.col("batch_id") < batch_id)).select(
-                "indicator_code", "digest"
-            )
-            firsts = firsts.join(seen, ["indicator_code", "digest"], "left_anti")
-        firsts = firsts.cache()
-        records = P.indicator_records(firsts, catalog).select(
-            F.lit("record").alias("kind"),
-            "payload_id",
-            "column_name",
-            "country_code",
-            "country_name",
-            "year",
-            "value",
-            F.lit(None).cast("string").alias("indicator_code"),
-            F.lit(None).cast("string").alias("digest"),
-            F.lit(None).cast("string").alias("reason"),
-        )
-        seen_now = firsts.select(
-            F.lit("seen").alias("kind"),
-            "payload_id",
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit(None).cast("string").alias("country_code"),
-            F.lit(None).cast("string").alias("country_name"),
-            F.lit(None).cast("int").alias("year"),
-            F.lit(None).cast("double").alias("value"),
-            "indicator_code",
-            "digest",
-            F.lit(None).cast("string").alias("reason"),
-        )
-        bad = P.quarantine(pages).select(
-            F.lit("quarantine").alias("kind"),
-            "payload_id",
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit(None).cast("string").alias("country_code"),
-            F.lit(None).cast("string").alias("country_name"),
-            F.lit(None).cast("int").alias("year"),
-            F.lit(None).cast("double").alias("value"),
-            "indicator_code",
-            F.lit(None).cast("string").alias("digest"),
-            "reason",
-        )
-        out_rows = records.unionByName(seen_now).unionByName(bad)
-        out_rows.write.mode("errorifexists").parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-        firsts.unpersist()
-
-    return process
-
-
 def start_payload_ingest(
     payload_stream: DataFrame, catalog: DataFrame, work_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Ingest landed pages as they arrive into ``<work_dir>/series``.
+) -> list[StreamingQuery]:
+    """Append landed indicator pages to ``<work_dir>/pages`` and their records to ``<work_dir>/series``.
 
-    Pages must land in ``landed_at`` order across micro-batches; within a
-    batch the earliest copy of a repeated (indicator, body) is kept.
+    Both go through Spark's file sink, which writes every row exactly once across
+    restarts.  Repeated pages are dropped on reading, so pages may land in any order.
     """
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (
-        payload_stream.writeStream.foreachBatch(_page_batch_writer(f"{work_dir}/series", catalog))
-        .option("checkpointLocation", f"{work_dir}/checkpoints/pages")
+    pages = P.parsed_pages(payload_stream.where(F.col("endpoint") == "indicator"))
+    outputs = {
+        "pages": pages.select("payload_id", "indicator_code", "landed_at", "status", "digest"),
+        "series": P.indicator_records(pages, catalog),
+    }
+    return [
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
         .trigger(**trigger)
-        .start()
-    )
-
-
-def _one_attempt_per_batch(rows: DataFrame) -> DataFrame:
-    """Keep the rows of one complete attempt per micro-batch.
-
-    Attempts of one batch process the same input and so hold the same rows;
-    the choice among them is a join with one small row per batch.
-    """
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch_id", "attempt"])
+        .start(f"{work_dir}/{name}")
+        for name, rows in outputs.items()
+    ]
 
 
 def ingested_series(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    """The long series table: one row per record of each kept page."""
-    rows = _read_dir(spark, f"{work_dir}/series")
-    if rows is None:
+    """The long series table: one row per record of the first page of each indicator and body."""
+    pages, records = _read_dir(spark, f"{work_dir}/pages"), _read_dir(spark, f"{work_dir}/series")
+    if pages is None or records is None:
         return None
-    kept = _one_attempt_per_batch(rows).where(F.col("kind") == "record")
-    return kept.select(
-        F.col("payload_id").cast("long"),
-        "column_name",
-        "country_code",
-        "country_name",
-        F.col("year").cast("int"),
-        F.col("value").cast("double"),
-    )
+    first = pages.groupBy("indicator_code", "digest").agg(F.min(F.struct("landed_at", "payload_id")).alias("first"))
+    return records.join(first.select(F.col("first.payload_id").alias("payload_id")), "payload_id", "left_semi")
 
 
 def ingest_quarantine(spark: SparkSession, work_dir: str) -> DataFrame | None:
-    rows = _read_dir(spark, f"{work_dir}/series")
-    if rows is None:
+    """Unusable indicator pages with the reason they were set aside."""
+    pages = _read_dir(spark, f"{work_dir}/pages")
+    if pages is None:
         return None
-    return _one_attempt_per_batch(rows).where(F.col("kind") == "quarantine").select(
-        "payload_id", "indicator_code", "reason"
-    )
-
+    return pages.where(~P.usable(F.col("status"))).select("payload_id", "indicator_code", F.col("status").alias("reason"))
 
 
 def latest_observations_empty(spark: SparkSession) -> DataFrame:
