@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearpanel.operators import matching
+from yearpanel.operators import dependencies, matching
 from yearpanel.operators import quality as Qc
 from yearpanel.operators import series as S
 from yearpanel.plans.star import Star
+from yearpanel.session import new_work_dir
 
 
 def orphan_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,6 +26,23 @@ def orphan_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return matching.orphan_matches(star.source.indicators_raw, star.source.countries_raw, star.dim)
 
 
+def dependency_rules(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Which raw columns determine which others, and how many rows break each rule.
+
+    The rows that disagree are written to ``<work_dir>/disagreeing``, by default in a
+    new folder below the checkpoint folder.
+    """
+    source = Star(spark, source_dir).source
+    table = dependencies.raw_with_attributes(source.indicators_raw, source.countries_raw)
+    keys = ["country_code", "country_name", "year", "region", "income_group", "capital_city", "is_aggregate"]
+    rules = dependencies.find_rules(table, keys)
+    if rules:
+        work = work_dir or new_work_dir(spark, "dependency_rules")
+        dependencies.disagreeing_rows(table, list(rules)).write.parquet(f"{work}/disagreeing")
+    rows = [(",".join(d), r, n) for (d, r), n in rules.items()]
+    return spark.createDataFrame(rows, "determinants string, dependent string, violations bigint")
+
+
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surplus raw indicator rows per (code, name, year)."""
     star = Star(spark, source_dir)
