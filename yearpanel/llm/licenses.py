@@ -81,12 +81,12 @@ def license_templates(spark: SparkSession) -> DataFrame:
 
 
 def _terms(text: Column) -> Column:
-    """Lower-case words and numbers of a text."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
+    """Lower-case words and numbers of a text; an empty one may stand at either end."""
+    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
 def _term_counts(texts: DataFrame, *key: str) -> DataFrame:
-    counts = texts.select(*key, F.explode(_terms(F.col("text"))).alias("term")).groupBy(*key, "term").agg(F.count("*").alias("n"))
+    counts = texts.select(*key, F.explode(_terms(F.col("text"))).alias("term")).where("term != ''").groupBy(*key, "term").agg(F.count("*").alias("n"))
     return counts.select(*key, "term", (1 + F.log("n")).alias("tf"))
 
 
