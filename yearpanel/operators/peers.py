@@ -10,7 +10,7 @@ squared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,9 @@ def standard_profiles(fact: DataFrame, measures: Sequence[str] = PROFILE) -> Dat
     return latest.select("country_code", F.array(*(F.coalesce(a, F.lit(0.0)) for a in axes)).alias("profile"))
 
 
-def _points(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(len(column), -1)
+def as_points(column: pa.Array) -> np.ndarray:
+    """Arrays of equal length as rows of a matrix; nulls become NaN."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -52,76 +53,93 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(lo, 1024) for lo in range(0, batch.num_rows, 1024))
 
 
-def _cell_sizes(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+def _cell_sizes(members: DataFrame, centres: np.ndarray) -> np.ndarray:
     """How many profiles are nearest to each centre."""
-    shared = profiles.sparkSession.sparkContext.broadcast(centres)
+    shared = members.sparkSession.sparkContext.broadcast(centres)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _in_parts(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(_distances(_points(part["profile"]), shared.value).argmin(1))], names=["cell"])
+            yield pa.RecordBatch.from_arrays([pa.array(_distances(as_points(part["profile"]), shared.value).argmin(1))], names=["cell"])
 
     sizes = np.zeros(len(centres), np.int64)
-    for cell, size in profiles.select("profile").mapInArrow(run, "cell long").groupBy("cell").count().collect():  # one row a centre
+    for cell, size in members.select("profile").mapInArrow(run, "cell long").groupBy("cell").count().collect():  # one row a centre
         sizes[cell] = size
     return sizes
 
 
-def _dealt_to_cells(profiles: DataFrame, centres: np.ndarray, sizes: np.ndarray, enough: int) -> DataFrame:
-    """Each profile once in its own cell, and as a visitor in the nearest cells that hold ``enough`` members together.
+def _dealt_to_cells(points: DataFrame, centres: np.ndarray, sizes: np.ndarray, enough: int) -> DataFrame:
+    """Each member once in its own cell, and each visitor in the nearest cells that hold ``enough`` members together.
 
     Large cells are cut into blocks; a visitor sees them all.
     """
-    shared = profiles.sparkSession.sparkContext.broadcast((centres, sizes, np.maximum(1, -(-sizes // BLOCK))))
-    rows = profiles.select("country_code", "profile", F.xxhash64("country_code").alias("place"))
+    shared = points.sparkSession.sparkContext.broadcast((centres, sizes, np.maximum(1, -(-sizes // BLOCK))))
+    schema = points.withColumns({"cell": F.lit(0).cast("long"), "block": F.lit(0).cast("long"), "visits": F.lit(False)}).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres, sizes, blocks = shared.value
         for part in _in_parts(batches):
-            distance = _distances(_points(part["profile"]), centres)
-            own = distance.argmin(1)
+            distance = _distances(as_points(part["profile"]), centres)
+            member, visitor = (part[c].to_numpy(zero_copy_only=False) for c in ("member", "visitor"))
+            inside, own = np.flatnonzero(member), distance.argmin(1)[member]
             near = distance.argsort(1)
             seen = np.cumsum(sizes[near], 1) - sizes[near]  # members of nearer cells
-            row, at = np.nonzero(seen < enough)
+            row, at = np.nonzero((seen < enough) & visitor[:, None])
             cell = near[row, at]
-            number = np.concatenate([np.arange(n) for n in blocks[cell]])
+            number = np.concatenate([np.arange(0), *(np.arange(n) for n in blocks[cell])])
             row, cell = np.repeat(row, blocks[cell]), np.repeat(cell, blocks[cell])
-            for rows, cells, block, visits in ((np.arange(own.size), own, part["place"].to_numpy() % blocks[own], False), (row, cell, number, True)):
-                chosen = part.take(pa.array(rows))
-                columns = [chosen["country_code"], chosen["profile"], pa.array(cells), pa.array(block), pa.array(np.full(rows.size, visits))]
-                yield pa.RecordBatch.from_arrays(columns, names=["country_code", "profile", "cell", "block", "visits"])
+            for rows, cells, block, visits in ((inside, own, part["place"].to_numpy()[member] % blocks[own], False), (row, cell, number, True)):
+                columns = [*part.take(pa.array(rows)).columns, pa.array(cells), pa.array(block), pa.array(np.full(rows.size, visits))]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return rows.mapInArrow(run, "country_code string, profile array<double>, cell long, block long, visits boolean")
+    return points.mapInArrow(run, schema)
 
 
-def _nearest(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """For visitors of a block, the k nearest members; a block's members come before its visitors."""
-    block, held, codes, points = None, [], None, None
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.RecordBatch]]:
+    """The members of each block with some of its visitors at a time; members come before visitors."""
+    block, held = None, []
     for batch in batches:
         keys = list(zip(batch["cell"].to_pylist(), batch["block"].to_pylist(), batch["visits"].to_pylist(), strict=True))
         edges = [i for i in range(len(keys)) if not i or keys[i] != keys[i - 1]]
         for lo, hi in zip(edges, [*edges[1:], len(keys)], strict=True):
             cell, number, visits = keys[lo]
             if (cell, number) != block:
-                block, held, points = (cell, number), [], None
-            rows = batch.slice(lo, hi - lo)
+                block, held = (cell, number), []
             if not visits:
-                held.append(rows)
-                continue
-            if not held:
-                continue
-            if points is None:
-                points = np.concatenate([_points(h["profile"]) for h in held])
-                codes = np.concatenate([h["country_code"].to_numpy(zero_copy_only=False) for h in held])
-            for at in range(0, rows.num_rows, 1024):
-                part = rows.slice(at, 1024)
-                visitor, own = part["country_code"].to_numpy(zero_copy_only=False), _points(part["profile"])
-                distance = np.where(visitor[:, None] == codes, np.inf, _distances(own, points))
-                best = np.argpartition(distance, min(k, codes.size) - 1, 1)[:, :k]
-                row, column = np.repeat(np.arange(visitor.size), best.shape[1]), best.ravel()
-                other = np.isfinite(distance[row, column])
-                row, column = row[other], column[other]
-                exact = np.sqrt(((own[row] - points[column]) ** 2).sum(1))
-                yield pa.RecordBatch.from_arrays([pa.array(visitor[row], pa.string()), pa.array(codes[column], pa.string()), pa.array(exact)], names=["country_code", "peer_code", "distance"])
+                held.append(batch.slice(lo, hi - lo))
+            elif held:
+                members = pa.Table.from_batches(held).combine_chunks()
+                yield from ((members, batch.slice(at, min(1024, hi - at))) for at in range(lo, hi, 1024))
+
+
+def compared_nearby(points: DataFrame, compare: Callable[[pa.Table, pa.RecordBatch], pa.RecordBatch], schema: str, least: int) -> DataFrame:
+    """What ``compare`` finds between visitors and the members around them, at least ``least`` for each if there are so many.
+
+    ``points`` has a ``profile`` to go by, the flags ``member`` and ``visitor``, a
+    hash ``place``, and whatever else ``compare`` needs. It is read several times.
+    """
+    members = points.where("member")
+    n = members.count()
+    if not n:
+        return points.sparkSession.createDataFrame([], schema)
+    n_cells = int(np.ceil(np.sqrt(n)))
+    sampled = members.orderBy("place", "profile").limit(n_cells).select("profile").toArrow()
+    centres = as_points(sampled["profile"].combine_chunks())
+    met = _dealt_to_cells(points, centres, _cell_sizes(members, centres), max(VISITS * n_cells, least))
+    met = met.repartition("cell", "block").sortWithinPartitions("cell", "block", "visits")
+    return met.mapInArrow(lambda batches: (compare(*m) for m in _meetings(batches)), schema)
+
+
+def _nearest(members: pa.Table, visitors: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """For each visitor, the k nearest members but itself."""
+    points, codes = as_points(members["profile"].chunk(0)), members["country_code"].to_numpy()
+    visitor, own = visitors["country_code"].to_numpy(zero_copy_only=False), as_points(visitors["profile"])
+    distance = np.where(visitor[:, None] == codes, np.inf, _distances(own, points))
+    best = np.argpartition(distance, min(k, codes.size) - 1, 1)[:, :k]
+    row, column = np.repeat(np.arange(visitor.size), best.shape[1]), best.ravel()
+    other = np.isfinite(distance[row, column])
+    row, column = row[other], column[other]
+    exact = np.sqrt(((own[row] - points[column]) ** 2).sum(1))
+    return pa.RecordBatch.from_arrays([pa.array(visitor[row], pa.string()), pa.array(codes[column], pa.string()), pa.array(exact)], names=["country_code", "peer_code", "distance"])
 
 
 def peer_entities(profiles: DataFrame, k: int = 5) -> DataFrame:
@@ -132,15 +150,7 @@ def peer_entities(profiles: DataFrame, k: int = 5) -> DataFrame:
     or all others if there are fewer. ``profiles`` is read several times; it has
     one short row an entity.
     """
-    n = profiles.count()
-    if not n:
-        return profiles.select("country_code", F.lit(1).alias("rank"), F.col("country_code").alias("peer_code"), F.lit(0.0).alias("distance"))
-    n_cells = int(np.ceil(np.sqrt(n)))
-    sampled = profiles.orderBy(F.xxhash64("country_code"), "country_code").limit(n_cells).select("profile").toArrow()
-    centres = _points(sampled["profile"].combine_chunks())
-    sizes = _cell_sizes(profiles, centres)
-    met = _dealt_to_cells(profiles, centres, sizes, max(VISITS * n_cells, k + 1))
-    met = met.repartition("cell", "block").sortWithinPartitions("cell", "block", "visits")
-    found = met.mapInArrow(lambda batches: _nearest(batches, k), "country_code string, peer_code string, distance double")
+    points = profiles.select("country_code", "profile", F.lit(True).alias("member"), F.lit(True).alias("visitor"), F.xxhash64("country_code").alias("place"))
+    found = compared_nearby(points, lambda members, visitors: _nearest(members, visitors, k), "country_code string, peer_code string, distance double", k + 1)
     rank = F.expr("row_number() over (partition by country_code order by distance, peer_code)")
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("country_code", "rank", "peer_code", "distance")
