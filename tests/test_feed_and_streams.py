@@ -149,6 +149,29 @@ def test_stream_arrival_counts_match_batch(spark, sf001, scratch_dir):
     hour = F.date_trunc("hour", "received_at").alias("window_start")
     expected = feed.groupBy(hour, "indicator_code").agg(F.count("*").alias("rows"), F.count_if(F.col("value").isNull()).alias("null_values"))
     assert same_multiset(got.collect(), expected.collect()), diff(got.collect(), expected.collect())
+    # Older rows came later, so hours were emitted early and then corrected; only the very last is still open.
+    closed = expected.where(hour_end() <= feed.agg(F.max("received_at")).first()[0]).collect()
+    complete = FS.complete_hours(spark, f"{scratch_dir}/work").collect()
+    assert closed and same_multiset(complete, closed), diff(complete, closed)
+
+
+def hour_end():
+    return F.col("window_start") + F.expr("interval 1 hour")
+
+
+def test_an_hour_is_emitted_once_a_later_one_begins(spark, scratch_dir):
+    land, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"
+    received = F.expr("timestamp'2024-03-01 10:00:00' + make_interval(0, 0, 0, 0, 0, minutes)")
+    row = {"batch_id": "1L", "indicator_code": "'I'", "country_code": "'A'", "country_name": "'A'", "date": "'2000'", "value": "cast(null as double)"}
+    columns = [F.expr(v).alias(c) for c, v in row.items()]
+    for minutes in ([5, 20], [40], [65], [70], [50, 130]):  # after ten o'clock; the last file also brings an old row
+        rows = spark.createDataFrame([(m,) for m in minutes], "minutes int")
+        rows.select(*columns, received.alias("published_at"), received.alias("received_at")).coalesce(1).write.mode("append").parquet(land)
+        streams.stream_arrival_counts(spark, scratch_dir, work, source_path=land)
+    emitted = spark.read.parquet(f"{work}/complete").selectExpr("batch_id", "hour(window_start)", "rows", "null_values")
+    assert {tuple(r) for r in emitted.collect()} == {(2, 10, 3, 3), (4, 10, 4, 4), (4, 11, 2, 2)}
+    complete = FS.complete_hours(spark, work).selectExpr("hour(window_start)", "rows")
+    assert {tuple(r) for r in complete.collect()} == {(10, 4), (11, 2)}
 
 
 def test_incremental_ingest_restart(spark, sf001, scratch_dir):

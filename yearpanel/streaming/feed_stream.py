@@ -3,9 +3,9 @@
 Every stream keeps its progress in a checkpoint folder below ``work_dir``
 (on shared storage), so a restarted job resumes exactly where the last one
 stopped.  Sinks are either Spark's exactly-once file sink or a
-``foreachBatch`` writer whose output is idempotent: each micro-batch
-attempt writes its own folder, and readers combine them with ``max``, which
-ignores replays.
+``foreachBatch`` writer whose output is idempotent: a repeated micro-batch
+replaces what it wrote before, or readers combine all attempts with ``max``,
+which ignores replays.
 
 ``run`` processes everything available and stops (``availableNow``); a
 long-running service would use a processing-time trigger instead.
@@ -117,10 +117,10 @@ def quarantined_rows(spark: SparkSession, work_dir: str) -> DataFrame | None:
     return _read_dir(spark, f"{work_dir}/late")
 
 
-def _read_dir(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_dir(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a Parquet folder a stream writes to, or None before its first output."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -132,32 +132,71 @@ def _read_dir(spark: SparkSession, path: str) -> DataFrame | None:
 # --------------------------------------------------------------------------
 
 
+COUNTS = "window_start timestamp, indicator_code string, rows long, null_values long, latest timestamp, batch_id long"
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of a micro-batch; a repeated attempt replaces the one before."""
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)  # a row an hour and indicator
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
+def _count_arrivals(work_dir: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer: the batch's own counts, then the hours that it completes or corrects."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)  # of UTC, in any session
+        counts = batch.groupBy(hour.alias("window_start"), "indicator_code").agg(
+            F.count("*").alias("rows"), F.count_if(F.col("value").isNull()).alias("null_values"), F.max("received_at").alias("latest")
+        )
+        _write_batch(counts, f"{work_dir}/counts", batch_id)
+        stored = _read_dir(spark, f"{work_dir}/counts", COUNTS)
+        if stored is None:
+            return
+        known, own = stored.where(F.col("batch_id") <= batch_id), F.col("batch_id") == batch_id
+        seen = known.agg(F.max(F.when(~own, F.col("latest"))).alias("before"), F.max("latest").alias("now"), F.min(F.when(own, F.col("window_start"))).alias("first")).first()
+        end = F.col("window_start") + F.expr("interval 1 hour")
+        fresh = F.lit(True) if seen["before"] is None else end > F.lit(seen["before"])
+        if seen["before"] is not None and seen["first"] is not None:  # older hours have been emitted and stay as they are
+            known = known.where((F.col("window_start") >= F.lit(seen["first"])) | fresh)
+        totals = known.groupBy("window_start", "indicator_code").agg(F.sum("rows").alias("rows"), F.sum("null_values").alias("null_values"), F.max("batch_id").alias("last"))
+        complete = totals.where((end <= F.lit(seen["now"])) & (fresh | (F.col("last") == batch_id))).drop("last")
+        _write_batch(complete, f"{work_dir}/complete", batch_id)
+
+    return write
+
+
 def start_arrival_counts(feed_stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Log each arriving row's hour, indicator and whether its value is missing.
+    """Count arriving rows and missing values by hour and indicator.
 
-    Spark's file sink writes every row exactly once across restarts.  There is no
-    watermark, so no row comes too late to count.
+    Each micro-batch adds its counts to ``<work_dir>/counts``. An hour goes to
+    ``<work_dir>/complete`` as soon as a row of a later hour has come; rows that
+    are read after that send it once more, with the corrected counts.
     """
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
-        feed_stream.select("received_at", "indicator_code", F.col("value").isNull().alias("missing"))
-        .select(F.date_trunc("hour", "received_at").alias("window_start"), "indicator_code", "missing")
-        .writeStream.format("parquet")
-        .outputMode("append")
+        feed_stream.select("received_at", "indicator_code", "value")
+        .writeStream.foreachBatch(_count_arrivals(work_dir))
         .option("checkpointLocation", f"{work_dir}/checkpoints/arrivals")
         .trigger(**trigger)
-        .start(f"{work_dir}/arrivals")
+        .start()
     )
 
 
 def arrival_counts(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Rows and missing values per arrival hour and indicator, over all rows logged so far."""
-    logged = _read_dir(spark, f"{work_dir}/arrivals")
-    if logged is None:
-        logged = spark.createDataFrame([], "window_start timestamp, indicator_code string, missing boolean")
-    return logged.groupBy("window_start", "indicator_code").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if("missing").alias("null_values")
-    )
+    """Rows and missing values per arrival hour and indicator, over all rows read so far."""
+    counts = _read_dir(spark, f"{work_dir}/counts", COUNTS)
+    counts = spark.createDataFrame([], COUNTS) if counts is None else counts
+    return counts.groupBy("window_start", "indicator_code").agg(F.sum("rows").alias("rows"), F.sum("null_values").alias("null_values"))
+
+
+def complete_hours(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The same counts for complete hours only, as last emitted."""
+    emitted = _read_dir(spark, f"{work_dir}/complete", COUNTS)
+    emitted = spark.createDataFrame([], COUNTS) if emitted is None else emitted
+    last = emitted.groupBy("window_start", "indicator_code").agg(F.max(F.struct("batch_id", "rows", "null_values")).alias("last"))
+    return last.select("window_start", "indicator_code", "last.rows", "last.null_values")
 
 
 # --------------------------------------------------------------------------
