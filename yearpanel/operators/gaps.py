@@ -110,11 +110,11 @@ def missing_value_estimates(fact: DataFrame, first: int = 1990, last: int = 1999
     Repeated rows of a year count as their mean.
     """
     yearly = fact.groupBy("country_code", "year").agg(*(mean_exact(m, scale_of(m)).alias(m) for m in MEASURES))
+    spark = fact.sparkSession
+    # Few bytes but much work an entity, so these partitions aren't to be merged by size.
+    yearly = yearly.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism), "country_code")
     points = F.struct("year", F.array(*(F.col(m).cast("double") for m in MEASURES)).alias("values"))
     series = yearly.groupBy("country_code").agg(F.sort_array(F.collect_list(points)).alias("points"))  # one short row an entity
-    spark = fact.sparkSession
-    # Few bytes but much work an entity, so partitions aren't to be merged by size.
-    series = series.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism), "country_code")
     weights = spark.sparkContext.broadcast(_weights(series, first, last))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
