@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import SparkSession
 
-from yearpanel.operators.dependencies import disagreeing_rows, find_rules
+from yearpanel.operators.dependencies import _broken_within_batches, _in_split_groups, _texts, disagreeing_rows, find_rules
 
 COLUMNS = ["a", "b", "c", "x"]
 ROWS = [(i % 6, "uvw"[i % 3] if i != 7 else None, i % 2 if i % 5 else None, float(i % 3) if i % 3 else (float("nan") if i % 2 else None)) for i in range(60)]
@@ -39,3 +39,13 @@ def test_rules_equal_trying_all(spark: SparkSession) -> None:
     assert {(r.determinants, r.dependent) for r in rows} == {("a", "b")}
     assert sorted(str(r.row.b) for r in rows) == sorted(str(b) for a, b, *_ in ROWS if a == 7 % 6)
     assert find_rules(table.limit(0), COLUMNS[:3]) == {}
+
+
+def test_only_doubtful_rows_are_counted_over_the_whole_table(spark: SparkSession) -> None:
+    rows = [(i, i % 3, i % 500) for i in range(5000)] + [(7, 1, 8)]
+    texts = _texts(spark.createDataFrame(rows, "a int, b int, c int"))
+    rules = [(("b",), "c"), (("a",), "b"), (("a",), "c")]
+    broken = _broken_within_batches(texts, rules, 50)
+    assert broken[0] > 50 and broken[1] == 0 and broken[2] <= 1
+    left = _in_split_groups(texts, rules[1:]).collect()  # both rows with a = 7, once a rule
+    assert sorted((r.rule, r.key, r.value) for r in left) == [(0, ["=7"], "=1"), (0, ["=7"], "=1"), (1, ["=7"], "=7"), (1, ["=7"], "=8")]
