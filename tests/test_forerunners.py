@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from yearpanel.operators.forerunners import forerunner_entities
+from yearpanel.operators.forerunners import AT_ONCE, _cut, forerunner_entities
 from yearpanel.plans.star import Star
 from yearpanel.schemas import AGE_SHARES
 
@@ -57,3 +58,10 @@ def test_a_history_repeated_thirty_years_later_is_found(spark: SparkSession) ->
     assert forerunner_entities(fact.limit(0)).count() == 0
     assert forerunner_entities(fact.where("country_code = 'A'")).count() == 0
     assert forerunner_entities(fact.where("year > 1990")).count() == 0
+
+
+def test_stretches_are_cut_for_some_entities_at_a_time() -> None:
+    points = [{"year": y, "shares": [20.0, 70.0, 10.0]} for y in range(2000, 2010)]
+    batch = pa.RecordBatch.from_pydict({"country_code": [str(i) for i in range(3 * AT_ONCE + 1)], "points": [points] * (3 * AT_ONCE + 1)})
+    sizes = [b.num_rows for b in _cut(iter([batch]), 2000, 2009, 5, range(3, 6), 1)]
+    assert sizes == [4 * AT_ONCE] * 3 + [4]

@@ -17,6 +17,8 @@ from yearpanel.functions.expressions import mean_exact, scale_of
 from yearpanel.operators.peers import as_points, compared_nearby
 from yearpanel.schemas import AGE_SHARES
 
+AT_ONCE = 128  # entities whose stretches a task cuts at a time: each has one for every lead
+
 
 def _filled(stretch: np.ndarray) -> np.ndarray:
     """Years by shares without holes: from the years around, or an even share where there are none."""
@@ -28,30 +30,32 @@ def _filled(stretch: np.ndarray) -> np.ndarray:
     return out
 
 
+def _cut(batches: Iterator[pa.RecordBatch], first: int, last: int, years: int, leads: range, pairs: int) -> Iterator[pa.RecordBatch]:
+    """All stretches of some entities at a time, so that a task's memory does not grow with their number."""
+    for batch in (b.slice(lo, AT_ONCE) for b in batches for lo in range(0, b.num_rows, AT_ONCE)):
+        codes, found, values, profiles = [], [], [], []
+        for code, points in zip(batch["country_code"].to_pylist(), batch["points"].to_pylist(), strict=True):
+            history = np.full((last - first + 1, len(AGE_SHARES)), np.nan)
+            for p in points:
+                history[p["year"] - first] = p["shares"]
+            for lead in (0, *leads):
+                stretch = history[len(history) - lead - years : len(history) - lead]
+                if (~np.isnan(stretch)).sum() >= pairs:
+                    codes.append(code)
+                    found.append(lead)
+                    values.append(stretch.ravel())
+                    profiles.append(_filled(stretch).ravel())
+        columns = [pa.array(codes, pa.string()), pa.array(found, pa.int32()), *(pa.array(c, pa.list_(pa.float64())) for c in (values, profiles))]
+        yield pa.RecordBatch.from_arrays(columns, names=["country_code", "lead_years", "shares", "profile"])
+
+
 def _stretches(fact: DataFrame, last: int, years: int, leads: range, pairs: int) -> DataFrame:
     """Each entity's last ``years`` years (lead 0) and those of every lead before, if they hold ``pairs`` values or more."""
     first = last - years + 1 - leads[-1]
     rows = fact.where(F.col("year").between(first, last)).groupBy("country_code", "year").agg(*(mean_exact(m, scale_of(m)).alias(m) for m in AGE_SHARES))
     series = rows.groupBy("country_code").agg(F.collect_list(F.struct("year", F.array(*AGE_SHARES).alias("shares"))).alias("points"))  # one a year
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, found, values, profiles = [], [], [], []
-            for code, points in zip(batch["country_code"].to_pylist(), batch["points"].to_pylist(), strict=True):
-                history = np.full((last - first + 1, len(AGE_SHARES)), np.nan)
-                for p in points:
-                    history[p["year"] - first] = p["shares"]
-                for lead in (0, *leads):
-                    stretch = history[len(history) - lead - years : len(history) - lead]
-                    if (~np.isnan(stretch)).sum() >= pairs:
-                        codes.append(code)
-                        found.append(lead)
-                        values.append(stretch.ravel())
-                        profiles.append(_filled(stretch).ravel())
-            columns = [pa.array(codes, pa.string()), pa.array(found, pa.int32()), *(pa.array(c, pa.list_(pa.float64())) for c in (values, profiles))]
-            yield pa.RecordBatch.from_arrays(columns, names=["country_code", "lead_years", "shares", "profile"])
-
-    return series.mapInArrow(run, "country_code string, lead_years int, shares array<double>, profile array<double>")
+    return series.mapInArrow(lambda batches: _cut(batches, first, last, years, leads, pairs), "country_code string, lead_years int, shares array<double>, profile array<double>")
 
 
 def _closest(members: pa.Table, visitors: pa.RecordBatch, pairs: int, k: int = 4) -> pa.RecordBatch:
