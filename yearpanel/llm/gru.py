@@ -16,6 +16,7 @@ import numpy as np
 HIDDEN = 16
 CLASS_SIZE = 64
 STEPS = 16  # words that errors are sent back through
+WORDS_AT_ONCE = 1 << 14  # words that are scored together
 
 Weights = dict[str, np.ndarray]
 
@@ -72,28 +73,41 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _run(w: Weights, before: np.ndarray, h: np.ndarray, start_mark: int, keep: list | None) -> tuple[np.ndarray, np.ndarray]:
-    """States before which each word of a window is predicted, and the last one."""
+def _run(w: Weights, before: np.ndarray, h: np.ndarray, start_mark: int, keep: dict[str, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
+    """States before which each word of a window is predicted, and the last one.
+
+    ``keep`` receives what errors are sent back through: states before each word,
+    gates, new states and what they got from the old ones.
+    """
     states = np.empty((*before.shape, HIDDEN), np.float32)
-    inputs, clear = w["input"][before], (before != start_mark)[..., None].astype(np.float32)
+    inputs, starts = w["input"][before], before == start_mark
+    begins = starts.any(1)
+    if keep is not None:
+        keep |= {k: np.empty((*before.shape, n * HIDDEN), np.float32) for k, n in (("old", 1), ("gates", 2), ("new", 1), ("pre", 1))}
     for t in range(len(before)):
-        h = h * clear[t]
+        if begins[t]:
+            h = np.where(starts[t][:, None], np.float32(0), h)
         from_state = h @ w["state"]
         gates = _sigmoid(inputs[t, :, : 2 * HIDDEN] + from_state[:, : 2 * HIDDEN])
-        r, z = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(inputs[t, :, 2 * HIDDEN :] + r * from_state[:, 2 * HIDDEN :])
+        new = gates[:, :HIDDEN] * from_state[:, 2 * HIDDEN :]
+        new += inputs[t, :, 2 * HIDDEN :]
+        np.tanh(new, out=new)
         if keep is not None:
-            keep.append((h, r, z, new, from_state[:, 2 * HIDDEN :], clear[t]))
-        h = new + z * (h - new)
-        states[t] = h
+            keep["old"][t], keep["gates"][t], keep["new"][t], keep["pre"][t] = h, gates, new, from_state[:, 2 * HIDDEN :]
+        h = np.subtract(h, new, out=states[t])
+        h *= gates[:, HIDDEN:]
+        h += new
     return states, h
 
 
-def _softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Exponentials of each row, in place, and their sums; a product with ones adds short rows up fastest."""
+def _softmax(x: np.ndarray, parts: list[slice]) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of each row, in place, and their sums, part by part; a product with ones adds short rows up fastest."""
     np.minimum(x, 80, out=x)
     np.exp(x, out=x)
-    return x, x @ np.ones(x.shape[1], np.float32)
+    total, ones = np.empty(len(x), np.float32), np.ones(x.shape[1], np.float32)
+    for part in parts:
+        np.matmul(x[part], ones, out=total[part])
+    return x, total
 
 
 def _predict(w: Weights, h: np.ndarray, word: np.ndarray, grad: Weights | None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -104,7 +118,7 @@ def _predict(w: Weights, h: np.ndarray, word: np.ndarray, grad: Weights | None)
     logits = h @ w["class"]
     logits += w["class_bias"]
     chosen = logits[each, kind]
-    p, total = _softmax(logits)
+    p, total = _softmax(logits, [slice(None)])
     score, back = chosen - np.log(total), None
     if grad is not None:
         p /= total[:, None]
@@ -114,19 +128,27 @@ def _predict(w: Weights, h: np.ndarray, word: np.ndarray, grad: Weights | None)
         back = p @ w["class"].T
     order = np.argsort(kind.astype(np.int16), kind="stable")
     bounds = np.searchsorted(kind[order], np.arange(n_classes + 1))
-    for c in np.flatnonzero(np.diff(bounds)):
-        own = order[bounds[c] : bounds[c + 1]]
-        member, mine = word[own] - c * CLASS_SIZE, np.arange(own.size)
-        logits = h[own] @ w["word"][c]
-        logits += w["word_bias"][c]
-        chosen = logits[mine, member]
-        p, total = _softmax(logits)
-        score[own] += chosen - np.log(total)
-        if grad is not None:
-            p /= total[:, None]
-            p[mine, member] -= 1
-            grad["word"][c], grad["word_bias"][c] = h[own].T @ p, p.sum(0)
-            back[own] += p @ w["word"][c].T
+    order = order[: bounds[-1]]  # rare words have no place in a class
+    if not order.size:
+        return score, back
+    own, member, mine = h[order], word[order] % CLASS_SIZE, each[: order.size]
+    parts = [(c, slice(bounds[c], bounds[c + 1])) for c in np.flatnonzero(np.diff(bounds))]
+    logits = np.empty((order.size, CLASS_SIZE), np.float32)
+    for c, part in parts:
+        np.matmul(own[part], w["word"][c], out=logits[part])
+    logits += w["word_bias"][kind[order]]
+    chosen = logits[mine, member]
+    p, total = _softmax(logits, [part for _, part in parts])
+    score[order] += chosen - np.log(total)
+    if grad is not None:
+        p /= total[:, None]
+        p[mine, member] -= 1
+        to_state = np.empty_like(own)
+        for c, part in parts:
+            np.matmul(own[part].T, p[part], out=grad["word"][c])
+            p[part].sum(0, out=grad["word_bias"][c])
+            np.matmul(p[part], w["word"][c].T, out=to_state[part])
+        back[order] += to_state
     return score, back
 
 
@@ -135,8 +157,9 @@ def log_likelihood(w: Weights, word: np.ndarray, first: np.ndarray) -> np.ndarra
     start = len(w["input"]) - 1
     laid = streams(word, first, start, 512)
     h, out = np.zeros((laid.word.shape[1], HIDDEN), np.float32), np.zeros(first.size - 1)
-    for at in range(0, len(laid.word), STEPS):
-        part = slice(at, at + STEPS)
+    steps = max(STEPS, WORDS_AT_ONCE // laid.word.shape[1])
+    for at in range(0, len(laid.word), steps):
+        part = slice(at, at + steps)
         states, h = _run(w, laid.before[part], h, start, None)
         real = laid.word[part] >= 0
         if real.any():
@@ -151,7 +174,7 @@ def train(w: Weights, word: np.ndarray, first: np.ndarray, rate: float, squares:
     laid = streams(word, first, start, width)
     h = np.zeros((laid.word.shape[1], HIDDEN), np.float32)
     for at in range(0, len(laid.word), STEPS):
-        part, kept = slice(at, at + STEPS), []
+        part, kept = slice(at, at + STEPS), {}
         before = laid.before[part]
         states, h = _run(w, before, h, start, kept)
         real = laid.word[part] >= 0
@@ -161,20 +184,32 @@ def train(w: Weights, word: np.ndarray, first: np.ndarray, rate: float, squares:
         grad: Weights = {}
         into = np.zeros_like(states)
         into[real] = _predict(w, states[real], laid.word[part][real], grad)[1]
+        old, gates, new = kept["old"], kept["gates"], kept["new"]
+        r, z, left = gates[..., :HIDDEN], gates[..., HIDDEN:], 1 - gates
+        slope, reached = 1 - new * new, np.concatenate([kept["pre"], old - new], 2)  # what each gate multiplies
         grad["state"] = np.zeros_like(w["state"])
         inputs, later = np.empty((*before.shape, 3 * HIDDEN), np.float32), np.zeros_like(h)
+        to_state, starts = np.empty((len(h), 3 * HIDDEN), np.float32), before == start
+        begins, to_gates = starts.any(1), to_state[:, : 2 * HIDDEN]
         for t in range(len(before) - 1, -1, -1):
-            old, r, z, new, pre, clear = kept[t]
-            d = into[t] + later
-            d_new = d * (1 - z) * (1 - new * new)
-            inputs[t] = np.concatenate([d_new * pre * r * (1 - r), d * (old - new) * z * (1 - z), d_new], 1)
-            to_state = inputs[t].copy()
-            to_state[:, 2 * HIDDEN :] *= r
-            grad["state"] += old.T @ to_state
-            later = (d * z + to_state @ w["state"].T) * clear
+            d = np.add(into[t], later, out=to_gates[:, HIDDEN:])
+            later = d * z[t]
+            d_new = np.multiply(d, left[t, :, HIDDEN:], out=inputs[t, :, 2 * HIDDEN :])
+            d_new *= slope[t]
+            to_gates[:, :HIDDEN] = d_new
+            to_gates *= reached[t]
+            to_gates *= gates[t]
+            to_gates *= left[t]
+            inputs[t, :, : 2 * HIDDEN] = to_gates
+            np.multiply(d_new, r[t], out=to_state[:, 2 * HIDDEN :])
+            grad["state"] += old[t].T @ to_state
+            later += to_state @ w["state"].T
+            if begins[t]:
+                later[starts[t]] = 0
+        inputs = inputs.reshape(-1, 3 * HIDDEN)
         rows, which = np.unique(before, return_inverse=True)
         order = np.argsort(which.ravel(), kind="stable")
-        sums = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], np.searchsorted(which.ravel()[order], np.arange(rows.size)))
+        sums = np.add.reduceat(inputs[order], np.searchsorted(which.ravel()[order], np.arange(rows.size)))
         for name, g, own in [("input", sums, rows), *((k, g, slice(None)) for k, g in grad.items())]:
             g = np.clip(g / np.float32(n), -1, 1)
             squares[name][own] += g * g
