@@ -64,10 +64,10 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         down = large.where("a <> b").distinct()
         low = down.groupBy("a").agg(F.min("b").alias("m"))
         small = down.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(low.select("a", F.col("m").alias("b")))
-        new = saved(small.where("a <> b").distinct(), folder)
-        size = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if size(new) == size(now):
-            return new.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                new.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+        now = saved(small.where("a <> b").distinct(), folder)
+        # Done when every node has one link, to a node that has none: that is the smallest one it reaches.
+        bound = now.groupBy("a").agg(F.count("*").alias("n"))
+        if bound.where("n > 1").union(bound.join(now.select(F.col("b").alias("a")), "a", "left_semi")).isEmpty():
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
-        now = new

@@ -15,6 +15,7 @@ compared, so no link rests on a sketch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -131,13 +132,12 @@ def _copies(rows: DataFrame, least: float) -> DataFrame:
 def _candidates(sets: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Links (a, b) between distinct sets (id, sketch, small) that join all similar ones, and some others."""
     least = similarity - 4 * float(np.sqrt(similarity * (1 - similarity) / PLACES))
-    links, nodes = [], saved(_children(sets.select("id", "sketch"), similarity, root=True), folder)
+    members, links, nodes = [], [], saved(_children(sets.select("id", "sketch"), similarity, root=True), folder)
     for depth in range(1, DEEPEST + 1):
         first = F.min(F.struct(F.xxhash64("node", "id"), "id"))["id"]  # any document, but another one in each tree
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), first.alias("first")).where("size > 1")
-        small, large = sizes.where(F.col("size") <= SMALL_NODE), saved(sizes.where(F.col("size") > SMALL_NODE), folder)
-        members = nodes.join(small.select("node"), "node").join(sets.select("id", "small"), "id").select("node", "id", "small")
-        links.append(saved(_compared(members, least), folder))
+        sizes = saved(nodes.groupBy("node").agg(F.count("*").alias("size"), first.alias("first")).where("size > 1"), folder)
+        small, large = sizes.where(F.col("size") <= SMALL_NODE), sizes.where(F.col("size") > SMALL_NODE)
+        members.append(nodes.join(small.select("node"), "node").select("node", "id"))
         if large.isEmpty():
             break
         whole = large
@@ -146,14 +146,13 @@ def _candidates(sets: DataFrame, similarity: float, folder: str) -> DataFrame:
             beside = nodes.join(pivots, "node").join(sets.select("id", "small"), "id").select("node", "small", "pivot")
             copies = saved(_copies(beside, least), folder)
             whole = large.join(copies, "node")
-        links.append(saved(nodes.join(whole, "node").select(F.col("id").alias("a"), F.col("first").alias("b")), folder))
+        links.append(nodes.join(whole, "node").select(F.col("id").alias("a"), F.col("first").alias("b")))
         if depth < DEEPEST:
             left = nodes.join(large.select("node").join(copies, "node", "left_anti"), "node").join(sets.select("id", "sketch"), "id")
             nodes = saved(_children(left.select("node", "id", "sketch"), similarity, root=False), folder)
-    found = links[0]
-    for more in links[1:]:
-        found = found.union(more)
-    return found
+    # The small nodes of all depths are compared in one go.
+    compared = _compared(reduce(DataFrame.union, members).join(sets.select("id", "small"), "id").select("node", "id", "small"), least)
+    return reduce(DataFrame.union, links, compared)
 
 
 def _links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
