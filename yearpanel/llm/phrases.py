@@ -29,6 +29,8 @@ from yearpanel.llm.words import LOWER, Words, mixed, small_batches, windows, wor
 LONGEST = 4
 BITMAP_BITS = 26
 SAMPLE_ONE_IN = 16
+TEXT_AT_ONCE = 1 << 20  # bytes of text whose phrases a task holds
+WRITTEN_AT_ONCE = 1 << 15  # phrases whose letters a task puts together at a time
 
 #: Byte flags: what ends a piece of text, and what parts the words within one.
 ENDS = np.zeros(256, bool)
@@ -71,7 +73,7 @@ def _counts(rows: DataFrame, known: np.ndarray | None, before: np.ndarray | None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, before = maps.value
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", TEXT_AT_ONCE):
             words = words_of(batch["text"], ~(ENDS | BLANKS))
             if not words.hash.size:
                 continue
@@ -89,14 +91,15 @@ def _counts(rows: DataFrame, known: np.ndarray | None, before: np.ndarray | None
                     old, new = old[:n] & old[1 : n + 1], new[:n] & new[1 : n + 1]
                 at = np.flatnonzero(whole & new & ~old if before is not None else whole & new)
                 found, first, count = np.unique(keys[at], return_index=True, return_counts=True)
-                if found.size:
-                    start = at[first]
+                for lo in range(0, found.size, WRITTEN_AT_ONCE):
+                    part = slice(lo, lo + WRITTEN_AT_ONCE)
+                    start = at[first[part]]
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch["lang"].take(pa.array(text[start])),
                             pa.array(np.full(start.size, length, np.int32)),
                             _phrases_at(words, start, length),
-                            pa.array(count),
+                            pa.array(count[part]),
                         ],
                         names=["lang", "length", "phrase", "n"],
                     )
