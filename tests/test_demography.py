@@ -120,6 +120,36 @@ def test_history_agrees_with_every_moment(spark, odd):
     assert history.count() == history.select(*key, "valid_from").distinct().count()
 
 
+def test_history_of_odd_deliveries(spark):
+    at = lambda n: dt.datetime(2024, 1, n)
+    rows = [  # made up: entity, value, published, received
+        ("A", 1.0, at(1), at(2)),
+        ("A", 1.0, at(1), at(2)),  # the same row again
+        ("A", 5.0, at(3), at(4)),
+        ("A", 6.0, at(3), at(4)),  # the larger of two values received together wins
+        ("A", 2.0, at(2), at(5)),  # late, and older than what is known
+        ("A", None, at(6), at(6)),
+        ("A", None, at(7), at(7)),
+        (None, 3.0, at(1), at(1)),
+        (None, 4.0, at(2), at(2)),
+        ("B", None, None, None),
+        ("B", 7.0, at(1), at(1)),
+    ]
+    feed = spark.createDataFrame(rows, "country_code string, value double, published_at timestamp, received_at timestamp")
+    feed = feed.select(F.lit("X").alias("indicator_code"), "*", F.lit("Land").alias("country_name"), F.lit("2000").alias("date"))
+    found = {(r.country_code, r.valid_from, r.valid_to, r.value) for r in Fd.value_history(feed).collect()}
+    assert found == {
+        ("A", at(2), at(4), 1.0),
+        ("A", at(4), at(6), 6.0),
+        ("A", at(6), None, None),
+        (None, at(1), at(2), 3.0),
+        (None, at(2), None, 4.0),
+        ("B", None, at(1), None),
+        ("B", at(1), None, 7.0),
+    }
+    assert Fd.value_history(feed.limit(0)).isEmpty()
+
+
 def test_attribute_versions(spark):
     def page(*records):  # made up for the test
         entries = [{"id": c, "name": n, "region": {"value": r}, "incomeLevel": {"value": "Low income"}, "capitalCity": " "} for c, n, r in records]

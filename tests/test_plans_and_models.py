@@ -48,6 +48,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert scans and all("life_expectancy" not in s for s in scans)
 
 
+def test_history_partitions_the_feed_once(spark, sf001):
+    assert plan_text(feed_reports.observation_history(spark, sf001)).count("Exchange") == 1
+
+
 def test_cleaning_rounding_traps(spark):
     xs = [0.125, 0.545, 1.005, 1.015, -0.001, 2.125, float("nan")]
     df = spark.createDataFrame([(x,) for x in xs], "x double")
