@@ -52,6 +52,11 @@ def test_history_partitions_the_feed_once(spark, sf001):
     assert plan_text(feed_reports.observation_history(spark, sf001)).count("Exchange") == 1
 
 
+def test_yearly_changes_read_the_facts_once(spark, sf001):
+    text = plan_text(checks.year_over_year_change(spark, sf001))
+    assert sum("FileScan" in line and "life_expectancy" in line for line in text.splitlines()) == 1
+
+
 def test_cleaning_rounding_traps(spark):
     xs = [0.125, 0.545, 1.005, 1.015, -0.001, 2.125, float("nan")]
     df = spark.createDataFrame([(x,) for x in xs], "x double")
@@ -117,6 +122,32 @@ def test_year_over_year_brute_force(spark, odd):
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
 
 
+def test_yearly_changes_of_odd_rows(spark):
+    inf, nan = float("inf"), float("nan")
+    rows = [
+        ("A", 2000, 1.0, 5),
+        ("A", 2001, inf, 6),  # both years have a value, but no finite difference
+        ("A", 2002, nan, None),
+        ("A", 2004, 2.5, 7),
+        ("A", 2004, 2.5, 8),  # disagrees with the row above on one measure
+        ("A", 2005, 2.75, 9),
+        (None, 2000, 1.0, 1),
+        (None, 2001, 2.0, 2),
+        ("B", None, 1.0, 1),
+        ("B", 2000, 2.0, 2),
+        ("B", 2001, None, None),
+        ("B", 2002, 4.0, 4),
+    ]
+    fact = spark.createDataFrame(rows, "country_code string, year int, fertility_rate double, population_total long")
+    assert {tuple(r) for r in S.year_over_year_change(fact).collect()} == {
+        ("A", "population_total", 2001, 1.0),
+        ("A", "fertility_rate", 2001, None),
+        ("A", "fertility_rate", 2002, None),
+        ("A", "fertility_rate", 2005, 0.25),
+    }
+    assert S.year_over_year_change(fact.limit(0)).isEmpty()
+
+
 def test_slopes_brute_force(spark, sf001):
     import numpy as np
 
