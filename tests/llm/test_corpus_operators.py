@@ -298,6 +298,16 @@ def test_copies_of_vectors_and_shared_ids_match_all_pairs(spark: SparkSession) -
     assert len(found) == 600 and {(r.id, r.n_links, r.component_id) for r in found} == {(i, links[i].sum(), c) for i, c in expected.items()}
 
 
+def test_vectors_are_stored_once_and_sent_by_any_number_of_tasks(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    draw, stored, save = np.random.default_rng(6), [], vectors.saved
+    near = np.repeat(draw.standard_normal((40, 8)), 5, axis=0) + 0.2 * draw.standard_normal((200, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(near)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vectors, "saved", lambda df, folder: stored.append(save(df, folder)) or stored[-1])
+    found = [sorted(vectors.link_vectors(table, cell_rows=20, block_rows=4, sent_numbers=n).collect()) for n in (1 << 25, 256)]
+    assert found[0] == found[1] and sum(r.n_links for r in found[0]) > 0
+    assert [t.count() for t in stored if "vector" in t.columns] == [200, 200]
+
+
 def test_pairs_of_like_vectors_come_in_bounded_pieces() -> None:
     x = np.tile([0.6, 0.8], (3000, 1))
     sizes = [len(i) for i, _ in vectors._pairs(x, x[:100], 0.95)]

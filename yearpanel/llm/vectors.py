op3_similar_vectors: store each placed vector once

Symptom: Grouping vectors spent most of its CPU time in the JVM, on moving vectors rather than comparing them.
Evidence: A vector is compared in about ten cells, and a full copy for each of them was passed from Python to Spark, written to Parquet and read back: 541,000 rows for 51,000 vectors.
Fix: A vector is stored once with the list of its cells. Spark makes the copies on their way to the comparisons, with the list only where it is used. If one task would send too many copies, the vectors are first spread over more tasks.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 244 -> 197 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 71 -> 68 MB; at 6 GB of input CPU 2252 -> 920 s, shuffle 19.17 -> 12.61 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.40 GB, longest task 71 -> 7 s, peak JVM execution memory of a task 386 -> 185 MB; with hot keys, at 0.6 GB of input CPU 255 -> 196 s, shuffle 0.26 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -122,6 +122,7 @@ def link_vectors(
     most_cells: int = 1024,
     sample_rows: int = 20_000,
     block_rows: int = 4096,
+    sent_numbers: int = 1 << 25,
 ) -> DataFrame:
     """For each row ``id``, ``n_links``, ``component_id`` and ``kept``, by cosines of at least ``least``.
 
@@ -129,6 +130,7 @@ def link_vectors(
     smallest id that links lead to; ``kept`` marks the one representative of each
     group. The centres are fitted to at most ``sample_rows`` vectors; all vectors
     are compared, each with the vectors of its cells in blocks of ``block_rows``.
+    A task sends out vectors of about ``sent_numbers`` numbers in all.
     Equal vectors are compared once for all rows that hold them.
 
     Vectors that are null, empty, zero, hold null or non-finite numbers, or have
@@ -156,27 +158,31 @@ def link_vectors(
     single = keyed.join(copies.drop("n"), ["id", "key"], "left").where("first is null or first = id")
     single = single.select("id", F.coalesce("node", "key").alias("node"), F.coalesce("weight", F.lit(1)).cast("long").alias("weight"), "vector")
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pa.array(np.unique(batch["node"].to_numpy(), return_index=True)[1]))
             fit, x = _unit(batch["vector"], dimension)
             home, visits = _cells(x, centres.value, reach)
-            row, cell = np.nonzero(visits)
             bounds = np.concatenate([[0], np.cumsum(visits.sum(1))]).astype(np.int32)
-            table = pa.ListArray.from_arrays(bounds, cell)
-            given = [batch[c].take(pa.array(fit[row])) for c in ("id", "node", "weight", "vector")]
-            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(home[row]), table.take(pa.array(row)), *given], names=["cell", "home", "visits", "id", "node", "weight", "vector"])
+            table = pa.ListArray.from_arrays(bounds, np.nonzero(visits)[1])
+            given = [batch[c].take(pa.array(fit)) for c in ("id", "node", "weight", "vector")]
+            yield pa.RecordBatch.from_arrays([pa.array(home), table, *given], names=["home", "visits", "id", "node", "weight", "vector"])
 
     kind = vectors.schema[vector].dataType.simpleString()
-    dealt = saved(single.mapInArrow(deal, f"cell long, home long, visits array<long>, id long, node long, weight long, vector {kind}"), folder)
+    placed = saved(single.mapInArrow(place, f"home long, visits array<long>, id long, node long, weight long, vector {kind}"), folder)
     # Of each cell, every block of its own vectors meets every block of all that are compared there, in a task for each two.
     owns, meets = F.count_if(F.col("home") == F.col("cell")) / block_rows, F.count("*") / (4 * block_rows)
-    cells = dealt.groupBy("cell").agg(F.ceil(owns).cast("long").alias("owns"), F.ceil(meets).cast("long").alias("meets"))
-    dealt = dealt.join(F.broadcast(cells.where("owns > 0")), "cell").withColumn("own", F.expr("pmod(xxhash64(node), owns)")).withColumn("met", F.expr("pmod(xxhash64(node, 1), meets)"))
-    as_met = "transform(sequence(0L, owns - 1), o -> o * meets + met)"
-    as_own = "if(home = cell, transform(sequence(0L, meets - 1), m -> own * meets + m), cast(array() as array<long>))"
-    tasks = dealt.withColumn("pair", F.explode(F.expr(f"array_union({as_met}, {as_own})")))
+    cells = placed.select("home", F.explode("visits").alias("cell")).groupBy("cell").agg(F.ceil(owns).cast("long").alias("owns"), F.ceil(meets).cast("long").alias("meets"))
+    # A vector is stored once but sent to each cell it visits, so what is sent decides how many tasks send it.
+    sent = placed.select(F.sum(F.size("visits"))).first()[0] or 0
+    if (senders := -(-sent * dimension // sent_numbers)) > placed.rdd.getNumPartitions():
+        placed = placed.repartition(senders, "node")
+    dealt = placed.withColumn("cell", F.explode("visits")).join(F.broadcast(cells.where("owns > 0")), "cell").withColumn("own", F.expr("pmod(xxhash64(node), owns)")).withColumn("met", F.expr("pmod(xxhash64(node, 1), meets)"))
+    as_met = "sequence(met, owns * meets - 1, meets)"
+    as_own = "sequence(own * meets, own * meets + meets - 1)"
+    tasks = dealt.withColumn("pair", F.explode(F.expr(f"if(home = cell, array_union({as_met}, {as_own}), {as_met})")))
     tasks = tasks.withColumn("own", F.expr("home = cell and own = pair div meets")).withColumn("met", F.expr("met = pair % meets"))
+    tasks = tasks.withColumn("visits", F.expr("if(own, visits, null)"))  # only asked of a cell's own vectors
     tasks = tasks.select(F.expr("(cell << 40) + pair").alias("task"), "own", "met", "home", "visits", "id", "node", "weight", "vector")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
