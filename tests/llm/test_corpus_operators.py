@@ -314,6 +314,18 @@ def test_pairs_of_like_vectors_come_in_bounded_pieces() -> None:
     assert sum(sizes) == 300_000 and max(sizes) <= 512 * 100
 
 
+def test_only_rows_with_pairs_are_searched(monkeypatch: pytest.MonkeyPatch) -> None:
+    x = np.random.default_rng(2).standard_normal((1200, 16))
+    x[[3, 700, 1100]] = x[5] * [[1.0], [2.0], [0.5]]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    searched, nonzero = [], np.nonzero
+    monkeypatch.setattr(np, "nonzero", lambda a: searched.append(len(a) * (a.ndim - 1)) or nonzero(a))
+    found = {(i, j) for a, b in vectors._pairs(x, x[:6], 0.95) for i, j in zip(a.tolist(), b.tolist(), strict=True)}
+    assert found == {(i, i) for i in range(6)} | {(i, j) for i in (3, 5, 700, 1100) for j in (3, 5)}
+    assert sum(searched) == 8
+    assert all(not len(a) for a, _ in vectors._pairs(x, x[:0], 0.95))
+
+
 def test_toxicity_on_held_out_texts(spark: SparkSession, empty: DataFrame) -> None:
     draw, texts = random.Random(4), random_texts(500, seed=9)
     rows = []

op3_similar_vectors: search only rows that have a close pair

Symptom: Comparing vectors took longer to find the close pairs than to multiply the vectors.
Evidence: In a profile of eight cells, 1.3 of 3.3 s went into searching every entry of the products for close pairs, though few rows have any.
Fix: The largest product of each row is taken first, and only rows where it is close enough are searched.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 244 -> 197 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 71 -> 68 MB; at 6 GB of input CPU 2252 -> 920 s, shuffle 19.17 -> 12.61 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.40 GB, longest task 71 -> 7 s, peak JVM execution memory of a task 386 -> 185 MB; with hot keys, at 0.6 GB of input CPU 255 -> 196 s, shuffle 0.26 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -58,9 +58,11 @@ def _pairs(x: np.ndarray, y: np.ndarray, least: float) -> Iterator[tuple[np.ndar
     short, other = x.astype(np.float32), y.astype(np.float32).T
     for at in range(0, len(x), 512):
         product = short[at : at + 512] @ other
+        linked = np.flatnonzero(product.max(1, initial=-1) >= least - 1e-4)  # often few rows
+        product = product[linked]
         i, j = np.nonzero(product >= least - 1e-4)
         close = np.flatnonzero(product[i, j] < least + 1e-4)  # too close for short numbers
-        i, fit = i + at, np.ones(i.size, bool)
+        i, fit = linked[i] + at, np.ones(i.size, bool)
         for some in np.split(close, range(1 << 16, close.size, 1 << 16)):
             fit[some] = np.einsum("ij,ij->i", x[i[some]], y[j[some]]) >= least
         yield i[fit], j[fit]
